@@ -158,23 +158,21 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], rel_er
 
 
 def modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Most frequent non-NULL value per column, ties to the smallest value; with its count."""
+    """Most frequent non-NULL value per column (compared as text), ties to the smallest value.
+
+    Per-value counts are reduced with one ``min`` over (-count, value) per column, so the
+    choice is a plain aggregate with partial aggregation, not a window.
+    """
     long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _q(c).cast("string").alias("value")) for c in cols])).alias("s")
+        F.explode(F.array(*[F.struct(F.lit(i).alias("_pos"), _q(c).cast("string").alias("value")) for i, c in enumerate(cols)])).alias("s")
     ).select("s.*").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("column_name").agg(F.max(F.struct(F.col("n"), F.negative(F.lit(0)), F.col("value"))).alias("m"))
-    # struct order: highest count first; among equal counts max() would pick the largest
-    # value, so rank explicitly instead for the smallest value.
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    del best
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
-    return (
-        names.join(top, "column_name", "left")
-        .select("column_name", F.col("value").alias("mode"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("mode_count"), "_pos")
-        .orderBy("_pos")
-        .drop("_pos")
+    counts = long.groupBy("_pos", "value").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("_pos").agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("value").alias("v"))).alias("m"))
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "_pos int, column_name string")
+    return names.join(best, "_pos", "left").select(
+        "column_name",
+        F.col("m.v").alias("mode"),
+        F.coalesce(-F.col("m.k"), F.lit(0)).cast("bigint").alias("mode_count"),
     )
 
 
@@ -225,23 +223,23 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     A constant column gives one bin covering [m, m]; empty bins are listed.
     """
     long = _as_double_values(df, cols)
-    bounds = long.groupBy("column_name").agg(F.min("value").alias("m"), F.max("value").alias("M"))
+    bounds = long.groupBy("column_name").agg(F.min("value").alias("lo_v"), F.max("value").alias("hi_v"))
     bounds = F.broadcast(bounds)
-    w = (F.col("M") - F.col("m")) / bins
+    w = (F.col("hi_v") - F.col("lo_v")) / bins
     binned = long.join(bounds, "column_name").withColumn(
         "bin",
-        F.when(F.col("M") == F.col("m"), F.lit(1)).otherwise(
-            F.least(F.floor((F.col("value") - F.col("m")) / w) + 1, F.lit(bins))
+        F.when(F.col("hi_v") == F.col("lo_v"), F.lit(1)).otherwise(
+            F.least(F.floor((F.col("value") - F.col("lo_v")) / w) + 1, F.lit(bins))
         ).cast("int"),
     )
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.select(
-        "column_name", "m", "M",
-        F.explode(F.when(F.col("M") == F.col("m"), F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins)))).alias("bin"),
+        "column_name", "lo_v", "hi_v",
+        F.explode(F.when(F.col("hi_v") == F.col("lo_v"), F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins)))).alias("bin"),
     )
     out = grid.join(counts, ["column_name", "bin"], "left")
-    lower = F.when(F.col("M") == F.col("m"), F.col("m")).otherwise(F.col("m") + (F.col("bin") - 1) * w)
-    upper = F.when(F.col("M") == F.col("m"), F.col("M")).when(F.col("bin") == bins, F.col("M")).otherwise(F.col("m") + F.col("bin") * w)
+    lower = F.when(F.col("hi_v") == F.col("lo_v"), F.col("lo_v")).otherwise(F.col("lo_v") + (F.col("bin") - 1) * w)
+    upper = F.when(F.col("hi_v") == F.col("lo_v"), F.col("hi_v")).when(F.col("bin") == bins, F.col("hi_v")).otherwise(F.col("lo_v") + F.col("bin") * w)
     return out.select(
         "column_name", F.col("bin").cast("int"), lower.alias("lower"), upper.alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
@@ -266,34 +264,38 @@ def pearson_expr(n: Column, cov: Column, sa: Column, sb: Column) -> Column:
 def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson and Spearman correlation of each unordered pair, over rows where both exist.
 
-    Spearman is the Pearson correlation of tie-averaged ranks, ranked within each pair's rows.
-    Ranks come from distinct-value tables (bucketed running totals) joined back on the value.
+    All pairs are handled together: rows are stacked once per pair, tie-averaged ranks of
+    both sides come from per-(pair, value) counts and bucketed running totals, and one
+    grouped aggregate gives every pair's moments.  Spark jobs do not multiply with pairs.
     """
-    spark = df.sparkSession
-    rows = []
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    results = []
-    for a, b in pairs:
-        both = df.where(_valid(df, a) & _valid(df, b)).select(_q(a).cast("double").alias("a"), _q(b).cast("double").alias("b"))
-        ra = average_rank(both, "a").select("a", F.col("avg_rank").alias("ra"))
-        rb = average_rank(both, "b").select("b", F.col("avg_rank").alias("rb"))
-        ranked = both.join(broadcast_if_small(ra), "a").join(broadcast_if_small(rb), "b")
-        stats = ranked.agg(
-            *_pearson_parts(F.col("a"), F.col("b"), "p_"),
-            F.covar_samp("ra", "rb").alias("s_cov"), F.stddev_samp("ra").alias("s_sa"), F.stddev_samp("rb").alias("s_sb"),
-        )
-        results.append(
-            stats.select(
-                F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col("p_n").cast("bigint").alias("rows"),
-                pearson_expr(F.col("p_n"), F.col("p_cov"), F.col("p_sa"), F.col("p_sb")).alias("pearson"),
-                pearson_expr(F.col("p_n"), F.col("s_cov"), F.col("s_sa"), F.col("s_sb")).alias("spearman"),
+    stacked = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("pair"),
+                        F.when(_valid(df, a) & _valid(df, b), _q(a).cast("double")).alias("a"),
+                        F.when(_valid(df, a) & _valid(df, b), _q(b).cast("double")).alias("b"),
+                    )
+                    for i, (a, b) in enumerate(pairs)
+                ]
             )
-        )
-    del rows, spark
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        ).alias("s")
+    ).select("s.*").where(F.col("a").isNotNull())
+    ra = average_rank(stacked, "a", ["pair"]).select("pair", "a", F.col("avg_rank").alias("ra"))
+    rb = average_rank(stacked, "b", ["pair"]).select("pair", "b", F.col("avg_rank").alias("rb"))
+    ranked = stacked.join(broadcast_if_small(ra), ["pair", "a"]).join(broadcast_if_small(rb), ["pair", "b"])
+    stats = ranked.groupBy("pair").agg(
+        *_pearson_parts(F.col("a"), F.col("b"), "p_"),
+        F.covar_samp("ra", "rb").alias("s_cov"), F.stddev_samp("ra").alias("s_sa"), F.stddev_samp("rb").alias("s_sb"),
+    )
+    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string")
+    return names.join(stats, "pair", "left").select(
+        "column_a", "column_b", F.coalesce(F.col("p_n"), F.lit(0)).cast("bigint").alias("rows"),
+        pearson_expr(F.col("p_n"), F.col("p_cov"), F.col("p_sa"), F.col("p_sb")).alias("pearson"),
+        pearson_expr(F.col("p_n"), F.col("s_cov"), F.col("s_sa"), F.col("s_sb")).alias("spearman"),
+    )
 
 
 def cramers_v(df: DataFrame, cols: Sequence[str]) -> DataFrame:
