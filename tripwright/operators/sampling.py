@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from tripwright.functions.scalar import key_uniform, row_uniform
 from tripwright.operators.prepare import broadcast_if_small
 
-# Expected rows per bucket when ranking rows within a class by their random number.
+# Expected rows per bucket when ranking rows by their random number, and the most buckets.
 RANK_BUCKET_ROWS = 1_000_000
+MAX_RANK_BUCKETS = 100_000
+# Largest sample drawn with a per-task top-n heap.
+TOP_N_MAX = 100_000
 
 
 def sample_fraction(df: DataFrame, key: str, seed: int, fraction: float = 0.01) -> DataFrame:
@@ -57,11 +60,30 @@ def sample_n(df: DataFrame, n: int, seed: int, key: str | None = None) -> DataFr
     """Exactly ``min(n, rows)`` rows without replacement, repeatably for a seed.
 
     Rows are ordered by their uniform number (ties broken by content) and the first ``n``
-    kept; Spark keeps a top-n per task and merges, so only ``n`` rows per task move.
+    kept.  A small ``n`` uses a per-task top-n merged once (only ``n`` rows per task move).
+    A large ``n`` never builds a heap of that size: the uniform number is cut into
+    equal-width buckets, bucket counts (a bounded list) locate the bucket holding the
+    n-th row, and only that bucket is ranked.
     """
     cols = df.columns
     u = key_uniform(key, seed) if key else row_uniform(seed, *cols)
-    return df.withColumn("_u", u).orderBy("_u", *cols).limit(n).drop("_u")
+    if n <= TOP_N_MAX:
+        return df.withColumn("_u", u).orderBy("_u", *cols).limit(n).drop("_u")
+    total = df.count()
+    if n >= total:
+        return df
+    k = min(MAX_RANK_BUCKETS, max(1, math.ceil(total / RANK_BUCKET_ROWS)))
+    b = df.withColumn("_u", u).withColumn("_b", F.least(F.floor(F.col("_u") * k), F.lit(k - 1)).cast("int"))
+    counts = sorted((r["_b"], r["c"]) for r in b.groupBy("_b").agg(F.count(F.lit(1)).alias("c")).collect())
+    before, cut = 0, None
+    for bucket, c in counts:
+        if before + c >= n:
+            cut = bucket
+            break
+        before += c
+    w = Window.partitionBy("_b").orderBy("_u", *cols)
+    edge = b.where(F.col("_b") == cut).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n - before)
+    return b.where(F.col("_b") < cut).select(*cols).unionByName(edge.select(*cols))
 
 
 def stratified_split(
@@ -78,7 +100,7 @@ def stratified_split(
     counted = df.withColumn("_u", u)
     class_sizes = counted.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
     total = class_sizes.agg(F.sum("_c")).first()[0] or 0
-    k = min(100_000, max(1, math.ceil(total / RANK_BUCKET_ROWS)))
+    k = min(MAX_RANK_BUCKETS, max(1, math.ceil(total / RANK_BUCKET_ROWS)))
     b = counted.withColumn("_b", F.least(F.floor(F.col("_u") * k), F.lit(k - 1)).cast("int"))
     per_bucket = b.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_nb"))
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
