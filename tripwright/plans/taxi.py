@@ -210,17 +210,24 @@ def fit_tip_preparation(df: DataFrame) -> dict:
     return stats
 
 
-def tip_preparation_sql(stats: dict, bins: list[str] | None = None, keep: tuple[str, ...] = ("tipped",)) -> str:
-    """A SELECT over ``__THIS__`` applying fitted statistics (usable in a SQLTransformer)."""
-    exprs = [f"`{k}`" for k in keep]
+def tip_preparation_sql(
+    stats: dict, bins: list[str] | None = None, keep: tuple[str, ...] = ("tipped",), prefix: str = "",
+    passthrough: bool = False,
+) -> str:
+    """A SELECT over ``__THIS__`` applying fitted statistics (usable in a SQLTransformer).
+
+    With ``passthrough`` every input column is kept and the prepared slots are named with
+    ``prefix``, so raw columns travel with the scores.
+    """
+    exprs = ["*"] if passthrough else [f"`{k}`" for k in keep]
     for c, (mean, sd) in stats["numeric"].items():
         m = "CAST(NULL AS DOUBLE)" if mean is None else repr(float(mean))
         filled = f"coalesce(CAST(`{c}` AS DOUBLE), {m})"
-        exprs.append(f"CASE WHEN {sd!r} > 0 THEN ({filled} - {m}) / {sd!r} ELSE 0.0 END AS `{c}`")
+        exprs.append(f"CASE WHEN {sd!r} > 0 THEN ({filled} - {m}) / {sd!r} ELSE 0.0 END AS `{prefix}{c}`")
     for b in bins if bins is not None else TIME_BINS:
         p, sd = stats["bins"].get(b, (0.0, 0.0))
         slot = f"CASE WHEN coalesce(pickupTimeBin, '') = '{b}' THEN 1.0 ELSE 0.0 END"
-        exprs.append(f"CASE WHEN {sd!r} > 0 THEN ({slot} - {p!r}) / {sd!r} ELSE 0.0 END AS `bin_{b}`")
+        exprs.append(f"CASE WHEN {sd!r} > 0 THEN ({slot} - {p!r}) / {sd!r} ELSE 0.0 END AS `{prefix}bin_{b}`")
     return "SELECT " + ", ".join(exprs) + " FROM __THIS__"
 
 
