@@ -1,0 +1 @@
+"""Streaming ingestion, scoring and aggregation with Structured Streaming."""
