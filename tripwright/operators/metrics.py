@@ -149,11 +149,26 @@ def regression_metrics(df: DataFrame, label: str, pred: str) -> DataFrame:
 
 
 def fit_report(df: DataFrame, label: str, pred: str) -> DataFrame:
-    """Regression metrics plus the exact median absolute error and Spearman correlation."""
-    base = regression_metrics(df, label, pred)
-    abs_err = df.select(F.abs(F.col(label).cast("double") - F.col(pred).cast("double")).alias("abs_error"))
-    med = exact_median(abs_err, "abs_error").select(F.col("median").alias("median_abs_error"))
-    corr = correlations(df.select(F.col(label).cast("double").alias("y"), F.col(pred).cast("double").alias("p")), ["y", "p"])
-    return base.crossJoin(med).crossJoin(corr.select("spearman")).select(
-        "rows", "mse", "rmse", "mae", "median_abs_error", "r2", "normalized_rmse", "spearman"
-    )
+    """Regression metrics plus the exact median absolute error and Spearman correlation.
+
+    The report needs several passes (moments, ranked absolute errors, ranked label and
+    prediction), so the two scored columns are persisted for its duration and the
+    one-row result is computed before they are released.
+    """
+    scored = df.select(F.col(label).cast("double").alias("y"), F.col(pred).cast("double").alias("p")).persist()
+    try:
+        base = regression_metrics(scored, "y", "p")
+        abs_err = scored.select(F.abs(F.col("y") - F.col("p")).alias("abs_error"))
+        med = exact_median(abs_err, "abs_error").select(F.col("median").alias("median_abs_error"))
+        corr = correlations(scored, ["y", "p"])
+        row = base.crossJoin(med).crossJoin(corr.select("spearman")).select(*FIT_REPORT_COLUMNS).first()
+    finally:
+        scored.unpersist()
+    return df.sparkSession.createDataFrame([tuple(row)], FIT_REPORT_SCHEMA)
+
+
+FIT_REPORT_COLUMNS = ["rows", "mse", "rmse", "mae", "median_abs_error", "r2", "normalized_rmse", "spearman"]
+FIT_REPORT_SCHEMA = (
+    "rows bigint, mse double, rmse double, mae double, median_abs_error double, r2 double, "
+    "normalized_rmse double, spearman double"
+)

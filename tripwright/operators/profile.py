@@ -35,6 +35,28 @@ def _unpivot_row(row, names: Sequence[str], fields: Sequence[str]) -> list[tuple
     return [(n, *[row[f"{f}__{i}"] for f in fields]) for i, n in enumerate(names)]
 
 
+def exact_distinct_counts(df: DataFrame, cols: Sequence[str], valid: bool = True) -> dict:
+    """Exact distinct counts of non-missing values for many columns in one shuffle.
+
+    Values are stacked as (position, text) pairs and grouped, with partial aggregation on
+    every task, instead of one distinct aggregate per column (which copies every row once
+    per column).  The result has one entry per column, so it is collected.
+    """
+    types = dict(df.dtypes)
+    items = []
+    for i, c in enumerate(cols):
+        keep = _valid(df, c) if valid else _q(c).isNotNull()
+        col = _q(c)
+        if types[c] in FLOATING_TYPES:
+            col = F.when(col == 0, F.lit(0.0)).otherwise(col)  # -0.0 and 0.0 are one value
+        value = F.when(keep, col.cast("string"))
+        items.append(F.struct(F.lit(i).alias("pos"), value.alias("v")))
+    stacked = df.select(F.explode(F.array(*items)).alias("s")).select("s.pos", "s.v").where(F.col("v").isNotNull())
+    pairs = stacked.groupBy("pos", "v").agg(F.count(F.lit(1)).alias("_n"))
+    counts = {r["pos"]: r["d"] for r in pairs.groupBy("pos").agg(F.count(F.lit(1)).alias("d")).collect()}
+    return {c: int(counts.get(i, 0)) for i, c in enumerate(cols)}
+
+
 def grouped_mean(df: DataFrame, keys: Sequence[str], col: str, digits: int | None = 2, alias: str | None = None) -> DataFrame:
     """Mean of ``col`` per group, rounded half away from zero to ``digits`` places."""
     m = F.avg(col)
@@ -211,9 +233,7 @@ def distinct_estimates(df: DataFrame, cols: Sequence[str], rsd: float = DISTINCT
     values = {c: int(est[f"d__{i}"]) for i, c in enumerate(cols)}
     small = [c for c in cols if values[c] < EXACT_DISTINCT_BELOW]
     if small:
-        exact = df.agg(*[F.count_distinct(_q(c)).alias(f"e__{i}") for i, c in enumerate(small)]).first()
-        for i, c in enumerate(small):
-            values[c] = int(exact[f"e__{i}"])
+        values.update(exact_distinct_counts(df, small, valid=False))
     return df.sparkSession.createDataFrame([(c, values[c]) for c in cols], "column_name string, approx_distinct bigint")
 
 
@@ -348,11 +368,12 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """
     cols = df.columns
     types = dict(df.dtypes)
+    distinct = exact_distinct_counts(df, cols)
     parts = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(cols):
         t = types[c]
         valid = _valid(df, c)
-        parts += [F.count_if(~valid).alias(f"miss__{i}"), F.count_distinct(F.when(valid, _q(c))).alias(f"dist__{i}")]
+        parts += [F.count_if(~valid).alias(f"miss__{i}"), F.lit(distinct[c]).cast("bigint").alias(f"dist__{i}")]
         if t in NUMERIC_TYPES:
             v = F.when(valid, _q(c).cast("double"))
             parts += [

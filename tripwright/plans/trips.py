@@ -81,13 +81,21 @@ def ingest_trip_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_trip_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Typed trips from the raw monthly exports; malformed lines go to a quarantine table."""
+    """Typed trips from the raw monthly exports; malformed lines go to a quarantine table.
+
+    Lines are classified once and written by status to the shared folder; the typed rows,
+    the quarantine and the NULL-usertype report all read that table, so the text is
+    parsed a single time and the lineage is cut there.
+    """
     lines = load(spark, sf_dir, "bike_trip_lines")
-    good, bad = ingest_trip_lines(lines)
-    quarantine = job_path(spark, "quarantine", "trip_lines")
-    bad.write.mode("overwrite").parquet(quarantine)
+    path = job_path(spark, "ingest", "trip_lines")
+    parse_trip_lines(lines).write.mode("overwrite").partitionBy("status").parquet(path)
+    classified = spark.read.parquet(path)
+    good = classified.where(F.col("status") == "good").select(
+        "file_name", F.col("line_no").cast("bigint"), *[n for n, _ in TRIP_FIELDS]
+    )
     null_users = good.agg(F.count_if(F.col("usertype").isNull())).first()[0]
-    log.info("ingest_trip_csv: %d parsed rows have a NULL usertype; malformed lines in %s", null_users, quarantine)
+    log.info("ingest_trip_csv: %d parsed rows have a NULL usertype; malformed lines in %s/status=malformed", null_users, path)
     return good
 
 

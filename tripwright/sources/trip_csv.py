@@ -28,7 +28,6 @@ TRIP_FIELDS = [
     ("birth_year", "int"),
     ("gender", "string"),
 ]
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSS"
 _RAW_SCHEMA = ", ".join(f"`{n}` STRING" for n, _ in TRIP_FIELDS)
 
 
@@ -38,11 +37,19 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(outside, ",", -1))
 
 
+# Export timestamps: yyyy-MM-dd HH:mm:ss.SSSS, split into parts without exceptions.
+TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}\.[0-9]{4})$"
+
+
 def _typed(raw: Column, dtype: str) -> Column:
     if dtype == "string":
         return raw
     if dtype == "timestamp_ntz":
-        return F.when(F.try_to_timestamp(raw, F.lit(TIME_FORMAT)).isNotNull(), F.to_timestamp_ntz(raw, F.lit(TIME_FORMAT)))
+        part = [F.regexp_extract(raw, TIME_PATTERN, i) for i in range(1, 7)]
+        return F.when(
+            raw.rlike(TIME_PATTERN),
+            F.try_make_timestamp_ntz(*[p.cast("int") for p in part[:5]], part[5].cast("decimal(8,6)")),
+        )
     return raw.try_cast(dtype)
 
 
@@ -50,29 +57,34 @@ def parse_trip_lines(lines: DataFrame, headers: DataFrame | None = None) -> Data
     """Classify and type every line.
 
     ``lines`` has ``file_name``, ``line_no`` and ``line``.  ``headers`` holds each file's first
-    line as (``file_name``, ``header``); by default it is taken from ``lines`` itself.  The
-    result keeps every non-header, non-empty line once with a ``status`` of ``good`` or
-    ``malformed``, the raw ``line`` and the 15 typed columns (NULL for malformed lines).
-    Header and empty lines get ``status`` ``header`` and ``empty``.
+    line as (``file_name``, ``header``); by default it is taken from ``lines`` itself (one
+    row per file, so the join side is small).  The result keeps every line once with a
+    ``status`` of ``header``, ``empty``, ``good`` or ``malformed``, the raw ``line`` and the
+    15 typed columns (NULL unless good).  Each field is parsed once: the typed values are
+    computed in one projection and both the status and the output read them.
     """
     if headers is None:
         headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
     joined = lines.join(headers, "file_name", "left")
     parsed = F.from_csv(F.col("line"), _RAW_SCHEMA, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    raw = joined.withColumn("_raw", parsed).withColumn("_nfields", field_count(F.col("line")))
-    cols = {}
+    raw = joined.select("file_name", "line_no", "line", "header", parsed.alias("_raw"), field_count(F.col("line")).alias("_nfields"))
+    texts = {name: F.nullif(F.col(f"_raw.{name}"), F.lit("")) for name, _ in TRIP_FIELDS}
+    typed = raw.select(
+        "file_name", "line_no", "line", "header", "_nfields",
+        *[texts[n].alias(f"_t_{n}") for n, _ in TRIP_FIELDS],
+        *[_typed(texts[n], t).alias(n) for n, t in TRIP_FIELDS],
+    )
     ok = F.col("_nfields") == len(TRIP_FIELDS)
-    for name, dtype in TRIP_FIELDS:
-        text = F.nullif(F.col(f"_raw.{name}"), F.lit(""))
-        value = _typed(text, dtype)
-        cols[name] = value
-        ok = ok & (text.isNull() | value.isNotNull())
+    for name, _ in TRIP_FIELDS:
+        ok = ok & (F.col(f"_t_{name}").isNull() | F.col(name).isNotNull())
     status = (
         F.when(F.col("line") == F.col("header"), "header")
         .when(F.trim(F.col("line")) == "", "empty")
         .when(ok, "good")
         .otherwise("malformed")
     )
-    out = raw.withColumn("status", status)
-    typed = [F.when(F.col("status") == "good", cols[n]).alias(n) for n, _ in TRIP_FIELDS]
-    return out.select("file_name", "line_no", "line", "status", *typed)
+    out = typed.withColumn("status", status)
+    return out.select(
+        "file_name", "line_no", "line", "status",
+        *[F.when(F.col("status") == "good", F.col(n)).alias(n) for n, _ in TRIP_FIELDS],
+    )
