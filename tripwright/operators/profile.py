@@ -286,7 +286,9 @@ def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     All pairs are handled together: rows are stacked once per pair, tie-averaged ranks of
     both sides come from per-(pair, value) counts and bucketed running totals, and one
-    grouped aggregate gives every pair's moments.  Spark jobs do not multiply with pairs.
+    grouped aggregate gives every pair's moments.  Spark jobs do not multiply with pairs;
+    the stacked values are persisted across those jobs and the one-row-per-pair result is
+    computed before they are released.
     """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     stacked = df.select(
@@ -302,19 +304,26 @@ def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 ]
             )
         ).alias("s")
-    ).select("s.*").where(F.col("a").isNotNull())
-    ra = average_rank(stacked, "a", ["pair"]).select("pair", "a", F.col("avg_rank").alias("ra"))
-    rb = average_rank(stacked, "b", ["pair"]).select("pair", "b", F.col("avg_rank").alias("rb"))
-    ranked = stacked.join(broadcast_if_small(ra), ["pair", "a"]).join(broadcast_if_small(rb), ["pair", "b"])
-    stats = ranked.groupBy("pair").agg(
-        *_pearson_parts(F.col("a"), F.col("b"), "p_"),
-        F.covar_samp("ra", "rb").alias("s_cov"), F.stddev_samp("ra").alias("s_sa"), F.stddev_samp("rb").alias("s_sb"),
-    )
-    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string")
-    return names.join(stats, "pair", "left").select(
-        "column_a", "column_b", F.coalesce(F.col("p_n"), F.lit(0)).cast("bigint").alias("rows"),
-        pearson_expr(F.col("p_n"), F.col("p_cov"), F.col("p_sa"), F.col("p_sb")).alias("pearson"),
-        pearson_expr(F.col("p_n"), F.col("s_cov"), F.col("s_sa"), F.col("s_sb")).alias("spearman"),
+    ).select("s.*").where(F.col("a").isNotNull()).persist()
+    try:
+        ra = average_rank(stacked, "a", ["pair"]).select("pair", "a", F.col("avg_rank").alias("ra"))
+        rb = average_rank(stacked, "b", ["pair"]).select("pair", "b", F.col("avg_rank").alias("rb"))
+        ranked = stacked.join(broadcast_if_small(ra), ["pair", "a"]).join(broadcast_if_small(rb), ["pair", "b"])
+        stats = ranked.groupBy("pair").agg(
+            *_pearson_parts(F.col("a"), F.col("b"), "p_"),
+            F.covar_samp("ra", "rb").alias("s_cov"), F.stddev_samp("ra").alias("s_sa"), F.stddev_samp("rb").alias("s_sb"),
+        )
+        names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string")
+        rows = names.join(stats, "pair", "left").select(
+            "column_a", "column_b", F.coalesce(F.col("p_n"), F.lit(0)).cast("bigint").alias("rows"),
+            pearson_expr(F.col("p_n"), F.col("p_cov"), F.col("p_sa"), F.col("p_sb")).alias("pearson"),
+            pearson_expr(F.col("p_n"), F.col("s_cov"), F.col("s_sa"), F.col("s_sb")).alias("spearman"),
+        ).collect()
+    finally:
+        stacked.unpersist()
+    # One row per pair: the stacked values are released once these few rows are known.
+    return df.sparkSession.createDataFrame(
+        [tuple(r) for r in rows], "column_a string, column_b string, rows bigint, pearson double, spearman double"
     )
 
 
