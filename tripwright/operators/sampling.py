@@ -105,8 +105,14 @@ def stratified_split(
     per_bucket = b.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_nb"))
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(label, "_b", F.coalesce(F.sum("_nb").over(before), F.lit(0)).alias("_off"))
-    offsets = offsets.join(class_sizes, label)
-    joined = b.join(broadcast_if_small(offsets), [label, "_b"], "left")
+    # Null-safe joins: a NULL label is a class of its own.
+    offsets = offsets.alias("o").join(class_sizes.alias("c"), F.col(f"o.{label}").eqNullSafe(F.col(f"c.{label}"))).select(
+        F.col(f"o.{label}").alias(label), "o._b", "o._off", "c._c"
+    )
+    off = broadcast_if_small(offsets).alias("off")
+    joined = b.alias("b").join(
+        off, F.col(f"b.{label}").eqNullSafe(F.col(f"off.{label}")) & (F.col("b._b") == F.col("off._b")), "left"
+    ).select("b.*", "off._off", "off._c")
     within = Window.partitionBy(label, "_b").orderBy("_u", *cols)
     rank = F.row_number().over(within) + F.col("_off")
     test_n = F.floor(F.col("_c") * F.lit(test_share) + F.lit(0.5))

@@ -7,6 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# One id per process: folders that jobs of this run share (such as a model saved by one
+# job and reloaded by another) live under it, so a run only ever replaces its own files.
+RUN_ID = uuid.uuid4().hex[:12]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -30,9 +34,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def job_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
-    """A path below the shared root; ``fresh`` adds a unique leaf so runs never collide."""
+    """A path below the shared root.
+
+    ``fresh`` adds a unique leaf so calls never collide; otherwise the path is stable within
+    this run (under ``RUN_ID``), for outputs that later jobs of the same run read back.
+    """
     leaf = [uuid.uuid4().hex] if fresh else []
-    return "/".join([shared_root(spark), "tripwright", *parts, *leaf])
+    return "/".join([shared_root(spark), "tripwright", RUN_ID, *parts, *leaf])
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
