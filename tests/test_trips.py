@@ -83,3 +83,11 @@ def test_build_score_requests(spark, sf_dir):
         "AND birth_year IS NOT NULL AND gender RLIKE '^[0-9]+$'"
     )
     assert total == eligible.count()
+
+
+def test_station_hourly_demand(spark, sf_dir):
+    df = T.station_hourly_demand(spark, sf_dir)
+    assert_same(df, T.STATION_HOURLY_DEMAND_SQL, sf_dir)
+    n = T.clean(T.trips_once(spark.read.parquet(f"{sf_dir}/bike_trips.parquet"))).count()
+    tot = df.agg(F.sum("trips_started"), F.sum("trips_ended")).first()
+    assert tot[0] == n and tot[1] == n

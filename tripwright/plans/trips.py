@@ -402,3 +402,42 @@ def build_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     feats = ["start_station_id", "end_station_id", "bike_id", "birth_year", "gender_code"]
     return build_requests(eligible, feats, ["start_date", "start_station_id"], "trip_id")
+
+
+# ---------------------------------------------------------------------------------------
+# Station demand by hour.
+
+
+def station_hourly_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned trips started and ended per station and hour of day, for rebalancing.
+
+    Each trip contributes a start event and an end event from one stacked projection; the
+    grouped sum is partially aggregated on every task, so a station that starts a large
+    share of all trips never sends its rows to one task.
+    """
+    c = cleaned_trips(spark, sf_dir)
+    events = c.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("start_station_id").alias("station_id"), F.hour("start_time").alias("hour"),
+                         F.lit(1).alias("started"), F.lit(0).alias("ended")),
+                F.struct(F.col("end_station_id").alias("station_id"), F.hour("stop_time").alias("hour"),
+                         F.lit(0).alias("started"), F.lit(1).alias("ended")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    return events.groupBy("station_id", "hour").agg(
+        F.sum("started").cast("bigint").alias("trips_started"), F.sum("ended").cast("bigint").alias("trips_ended")
+    ).withColumn("net_outflow", F.col("trips_started") - F.col("trips_ended"))
+
+
+STATION_HOURLY_DEMAND_SQL = f"""
+WITH c AS ({CLEAN_TRIPS_SQL}),
+e AS (
+  SELECT start_station_id AS station_id, hour(start_time) AS hour, 1 AS started, 0 AS ended FROM c
+  UNION ALL
+  SELECT end_station_id AS station_id, hour(stop_time) AS hour, 0 AS started, 1 AS ended FROM c
+)
+SELECT station_id, hour, sum(started) AS trips_started, sum(ended) AS trips_ended, sum(started) - sum(ended) AS net_outflow
+FROM e GROUP BY station_id, hour
+"""
