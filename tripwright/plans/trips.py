@@ -438,6 +438,7 @@ e AS (
   UNION ALL
   SELECT end_station_id AS station_id, hour(stop_time) AS hour, 0 AS started, 1 AS ended FROM c
 )
-SELECT station_id, hour, sum(started) AS trips_started, sum(ended) AS trips_ended, sum(started) - sum(ended) AS net_outflow
+SELECT station_id, CAST(hour AS INTEGER) AS hour, CAST(sum(started) AS BIGINT) AS trips_started, CAST(sum(ended) AS BIGINT) AS trips_ended,
+       CAST(sum(started) - sum(ended) AS BIGINT) AS net_outflow
 FROM e GROUP BY station_id, hour
 """
