@@ -68,3 +68,9 @@ def test_roc_matches_pairs_across_buckets(spark, small_buckets):
     neg = [s for l, s in rows if l == 0]
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert abs(area - wins / (len(pos) * len(neg))) < 1e-12
+
+
+def test_exact_quartiles_across_buckets(spark, sf_dir, small_buckets):
+    from conftest import assert_same
+    from tripwright.plans import profiles
+    assert_same(profiles.taxi_describe(spark, sf_dir), profiles.TAXI_DESCRIBE_SQL, sf_dir)

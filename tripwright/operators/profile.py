@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.operators.ordered import average_rank
+from tripwright.operators.ordered import average_rank, running_sum
 from tripwright.operators.prepare import broadcast_if_small, is_missing
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
@@ -119,17 +119,49 @@ def _as_double_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ).select("s.*").where(F.col("value").isNotNull())
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles of many numeric columns: (column_name, p, value).
+
+    With a column's n sorted values v1..vn, h = p (n - 1) and i = floor(h), the quantile is
+    v(i+1) + (h - i) (v(i+2) - v(i+1)).  Values are reduced to per-(column, value) counts,
+    whose ranks come from bucketed running totals, so no task ever holds a whole column.
+    """
+    long = _as_double_values(df, cols)
+    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    ranked = running_sum(counts, "value", ["rows"], partition_by=["column_name"])
+    sizes = counts.groupBy("column_name").agg(F.sum("rows").alias("n"))
+    pa = F.array(*[F.lit(float(p)) for p in probs])
+    targets = sizes.select("column_name", "n", F.explode(pa).alias("p")).withColumns(
+        {"h": F.col("p") * (F.col("n") - 1)}
+    ).withColumns({"r1": F.floor("h") + 1, "r2": F.least(F.floor("h") + 2, F.col("n"))})
+    ends = targets.select(
+        "column_name", "p", "h", F.explode(F.array(F.col("r1"), F.col("r2"))).alias("r")
+    ).distinct()
+    hit = ranked.join(broadcast_if_small(ends), "column_name").where(
+        (F.col("before_rows") < F.col("r")) & (F.col("r") <= F.col("before_rows") + F.col("rows"))
+    )
+    per_rank = hit.select("column_name", "p", "h", "r", "value")
+    lo = per_rank.alias("lo")
+    joined = targets.alias("t").join(
+        lo, (F.col("t.column_name") == F.col("lo.column_name")) & (F.col("t.p") == F.col("lo.p")) & (F.col("lo.r") == F.col("t.r1"))
+    ).join(
+        per_rank.alias("hi"),
+        (F.col("t.column_name") == F.col("hi.column_name")) & (F.col("t.p") == F.col("hi.p")) & (F.col("hi.r") == F.col("t.r2")),
+    )
+    frac = F.col("t.h") - F.floor(F.col("t.h"))
+    return joined.select(
+        F.col("t.column_name").alias("column_name"), F.col("t.p").alias("p"),
+        (F.col("lo.value") + frac * (F.col("hi.value") - F.col("lo.value"))).alias("value"),
+    )
+
+
 def describe(df: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column.
 
-    ``exact`` uses the exact interpolated ``percentile`` (Spark keeps the values of a group
-    to compute it); otherwise ``percentile_approx`` bounds memory per column.
+    Moments come from one wide aggregate.  ``exact`` quartiles come from
+    ``exact_quantiles`` (distributed ranks); otherwise ``percentile_approx`` sketches them
+    in the same aggregate with bounded memory.
     """
-    def q(c, p):
-        v = _q(c).cast("double")
-        v = F.when(_valid(df, c), v)
-        return F.percentile(v, F.lit(p)) if exact else F.percentile_approx(v, F.lit(p), F.lit(10000))
-
     parts = []
     for i, c in enumerate(cols):
         v = F.when(_valid(df, c), _q(c).cast("double"))
@@ -138,26 +170,34 @@ def describe(df: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFram
             F.avg(v).alias(f"mean__{i}"),
             F.stddev_samp(v).alias(f"std__{i}"),
             F.min(v).alias(f"min__{i}"),
-            q(c, 0.25).alias(f"q25__{i}"),
-            q(c, 0.5).alias(f"q50__{i}"),
-            q(c, 0.75).alias(f"q75__{i}"),
             F.max(v).alias(f"max__{i}"),
         ]
-    fields = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+        if not exact:
+            parts.append(F.percentile_approx(v, F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)]), F.lit(10000)).alias(f"q__{i}"))
+    fields = ["count", "mean", "std", "min", "max"]
     wide = df.agg(*parts)
     out = wide.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), *[F.col(f"{f}__{i}").alias(f) for f in fields])
+                    F.struct(
+                        F.lit(c).alias("column_name"), *[F.col(f"{f}__{i}").alias(f) for f in fields],
+                        *([] if exact else [F.col(f"q__{i}").alias("q")]),
+                    )
                     for i, c in enumerate(cols)
                 ]
             )
         ).alias("s")
     ).select("s.*")
-    return out.withColumn("count", F.col("count").cast("bigint")).withColumn(
-        "std", F.when(F.col("count") >= 2, F.col("std"))
-    )
+    if exact:
+        q = exact_quantiles(df, cols, (0.25, 0.5, 0.75)).groupBy("column_name").agg(
+            *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
+        )
+        out = out.join(q, "column_name", "left")
+    else:
+        out = out.select("*", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")).drop("q")
+    out = out.withColumn("count", F.col("count").cast("bigint")).withColumn("std", F.when(F.col("count") >= 2, F.col("std")))
+    return out.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], rel_error: float = 0.001) -> DataFrame:
