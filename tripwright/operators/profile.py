@@ -205,7 +205,8 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], rel_er
 
     Each returned value is one of the column's values; monotone in p.
     """
-    accuracy = max(1, int(round(1.0 / rel_error)))
+    # Spark bounds the rank error by 1 / accuracy; twice the needed accuracy leaves a margin.
+    accuracy = max(1, int(round(2.0 / rel_error)))
     parts = []
     for i, c in enumerate(cols):
         v = F.when(_valid(df, c), _q(c).cast("double"))

@@ -210,7 +210,8 @@ def duration_median_error_approx(spark: SparkSession, sf_dir: str, rel_error: fl
     e = F.abs(F.col(LABEL).cast("double") - F.col("prediction"))
     return s.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.percentile_approx(e, F.lit(0.5), F.lit(int(round(1 / rel_error)))).alias("median_abs_error"),
+        # rank error at most 1 / accuracy: twice the needed accuracy leaves a margin
+        F.percentile_approx(e, F.lit(0.5), F.lit(int(round(2 / rel_error)))).alias("median_abs_error"),
     )
 
 
