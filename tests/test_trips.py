@@ -91,3 +91,28 @@ def test_station_hourly_demand(spark, sf_dir):
     n = T.clean(T.trips_once(spark.read.parquet(f"{sf_dir}/bike_trips.parquet"))).count()
     tot = df.agg(F.sum("trips_started"), F.sum("trips_ended")).first()
     assert tot[0] == n and tot[1] == n
+
+
+def test_calendar_generator_matches_given_calendar(spark, sf_dir):
+    from tripwright.operators.prepare import calendar
+    given = spark.read.parquet(f"{sf_dir}/calendar_days.parquet")
+    made = calendar(spark, "2013-01-01", "2020-12-31")
+    assert made.count() == given.count() + 4
+    assert given.exceptAll(made.select(*given.columns)).count() == 0
+
+
+def test_complete_calendar(spark, sf_dir):
+    df = T.complete_calendar(spark, sf_dir)
+    assert_same(df, T.COMPLETE_CALENDAR_SQL, sf_dir)
+    assert df.where("generated").count() >= 1
+
+
+def test_dummies_refuses_collisions(spark):
+    import pytest
+    from tripwright.operators.prepare import dummies
+    # made-up rows: a category whose name is an existing column
+    df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, b int")
+    with pytest.raises(ValueError):
+        dummies(df, "k")
+    out = dummies(df, "k", ["a"]).collect()
+    assert [r["a"] for r in out] == [1, 0, 0]

@@ -101,3 +101,59 @@ def join_calendar(df: DataFrame, calendar: DataFrame, on: str = "date", calendar
     cal = calendar.dropDuplicates([calendar_key]).withColumnRenamed(calendar_key, "_cal_date")
     joined = df.join(broadcast_if_small(cal), F.col(on) == F.col("_cal_date"), "left")
     return joined.drop("_cal_date")
+
+
+# Largest vocabulary found from the data for 0/1 columns; a larger one is refused rather
+# than cut, and needs an explicit category list.
+MAX_DUMMY_CATEGORIES = 1000
+
+
+def dummies(df: DataFrame, col: str, categories=None, names=None, drop: bool = False) -> DataFrame:
+    """One 0/1 column per category of ``col`` (exact match; NULL gives all zeros).
+
+    ``categories`` fixes the vocabulary; otherwise the sorted distinct values are used,
+    a bounded list.  ``names`` maps categories to column names (default: the value).
+    Name collisions with existing columns are refused.
+    """
+    if categories is None:
+        found = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().limit(MAX_DUMMY_CATEGORIES + 1).collect()]
+        if len(found) > MAX_DUMMY_CATEGORIES:
+            raise ValueError(f"{col} has more than {MAX_DUMMY_CATEGORIES} categories; pass them explicitly")
+        categories = sorted(found)
+    names = names or {c: str(c) for c in categories}
+    new = [names[c] for c in categories]
+    clash = (set(new) & (set(df.columns) - {col})) | ({n for n in new if new.count(n) > 1})
+    if clash:
+        raise ValueError(f"dummy column names collide: {sorted(clash)}")
+    out = df.withColumns({names[c]: F.when(F.col(col) == F.lit(c), 1).otherwise(0) for c in categories})
+    return out.drop(col) if drop else out
+
+
+def calendar(spark, start: str, end: str) -> DataFrame:
+    """Date dimension from ``start`` to ``end`` (inclusive), one row per date.
+
+    Day is dd/MM/yyyy, names are full English names, Day_of_week runs Monday 1 to Sunday 7,
+    and Week_of_month is 1 for days 1 to 7, 2 for days 8 to 14, and so on.
+    """
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)), F.expr("INTERVAL 1 DAY"))).alias("Date")
+    )
+    return calendar_attributes(days, "Date")
+
+
+def calendar_attributes(days: DataFrame, date_col: str = "Date") -> DataFrame:
+    d = F.col(date_col)
+    return days.select(
+        d.alias("Date"),
+        F.date_format(d, "dd/MM/yyyy").alias("Day"),
+        F.date_format(d, "EEEE").alias("Day_Name"),
+        F.dayofmonth(d).alias("Day_of_month"),
+        (F.weekday(d) + 1).alias("Day_of_week"),
+        F.date_format(d, "MM").alias("Month"),
+        F.date_format(d, "MMMM").alias("Month_Name"),
+        F.month(d).alias("Month_Number"),
+        F.quarter(d).alias("Quarter_Number"),
+        (F.floor((F.dayofmonth(d) - 1) / 7) + 1).cast("int").alias("Week_of_month"),
+        F.date_format(d, "yyyy-MM").alias("Year_Month"),
+        F.year(d).alias("Year"),
+    )

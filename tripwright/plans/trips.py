@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.scalar import haversine, speed_kmh
 from tripwright.operators.ordered import forward_fill
-from tripwright.operators.prepare import broadcast_if_small, drop_missing, join_calendar
+from tripwright.operators.prepare import broadcast_if_small, calendar, drop_missing, dummies, join_calendar
 from tripwright.operators.profile import grouped_mean
 from tripwright.operators.sampling import assign_folds, sample_fraction, split_label
 from tripwright.session import job_path, load
@@ -111,12 +111,10 @@ def clean(trips: DataFrame) -> DataFrame:
         return (F.col(f"{side}_station_latitude") == 0) & (F.col(f"{side}_station_longitude") == 0)
 
     kept = complete.where((F.col("trip_duration") <= MAX_TRIP_SECONDS) & ~at_origin("start") & ~at_origin("end"))
-    flags = {name: F.when(F.col("gender") == value, 1).otherwise(0) for name, value in GENDER_FLAGS}
-    flags.update({name: F.when(F.col("usertype") == name, 1).otherwise(0) for name in USERTYPE_FLAGS})
-    flags["distance_bwn_stations"] = haversine(
-        "start_station_latitude", "start_station_longitude", "end_station_latitude", "end_station_longitude"
-    )
-    out = kept.withColumns(flags).where(F.col("distance_bwn_stations") > 0)
+    kept = dummies(kept, "gender", [v for _, v in GENDER_FLAGS], {v: n for n, v in GENDER_FLAGS})
+    kept = dummies(kept, "usertype", list(USERTYPE_FLAGS))
+    dist = haversine("start_station_latitude", "start_station_longitude", "end_station_latitude", "end_station_longitude")
+    out = kept.withColumn("distance_bwn_stations", dist).where(F.col("distance_bwn_stations") > 0)
     keep = [c for c in TRIP_COLUMNS if c not in ("usertype", "gender")]
     return out.select(*keep, *[n for n, _ in GENDER_FLAGS], *USERTYPE_FLAGS, "distance_bwn_stations")
 
@@ -442,3 +440,37 @@ SELECT station_id, CAST(hour AS INTEGER) AS hour, CAST(sum(started) AS BIGINT) A
        CAST(sum(started) - sum(ended) AS BIGINT) AS net_outflow
 FROM e GROUP BY station_id, hour
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Calendar rows for every date the trips span.
+
+
+def complete_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The calendar over the span of trip start dates, with generated rows where the given
+    calendar lacks a date (``generated`` marks them)."""
+    span = load(spark, sf_dir, "bike_trips").agg(
+        F.min(F.to_date("start_time")).alias("lo"), F.max(F.to_date("start_time")).alias("hi")
+    ).first()
+    given = load(spark, sf_dir, "calendar_days")
+    if span["lo"] is None:
+        return given.limit(0).withColumn("generated", F.lit(False))
+    made = calendar(spark, str(span["lo"]), str(span["hi"]))
+    kept = given.join(made.select("Date"), "Date", "left_semi").withColumn("generated", F.lit(False))
+    missing = made.join(given.select("Date"), "Date", "left_anti").withColumn("generated", F.lit(True))
+    return kept.unionByName(missing)
+
+
+COMPLETE_CALENDAR_SQL = """
+WITH span AS (SELECT min(CAST(start_time AS DATE)) AS lo, max(CAST(start_time AS DATE)) AS hi FROM bike_trips),
+days AS (SELECT CAST(d AS DATE) AS Date FROM span, generate_series(span.lo, span.hi, INTERVAL 1 DAY) AS g(d))
+SELECT c.*, false AS generated FROM calendar_days AS c, span WHERE c.Date BETWEEN span.lo AND span.hi
+UNION ALL
+SELECT days.Date, strftime(days.Date, '%d/%m/%Y') AS Day, strftime(days.Date, '%A') AS Day_Name,
+       CAST(day(days.Date) AS INTEGER) AS Day_of_month, CAST(isodow(days.Date) AS INTEGER) AS Day_of_week,
+       strftime(days.Date, '%m') AS Month, strftime(days.Date, '%B') AS Month_Name,
+       CAST(month(days.Date) AS INTEGER) AS Month_Number, CAST(quarter(days.Date) AS INTEGER) AS Quarter_Number,
+       CAST(floor((day(days.Date) - 1) / 7) + 1 AS INTEGER) AS Week_of_month,
+       strftime(days.Date, '%Y-%m') AS Year_Month, CAST(year(days.Date) AS INTEGER) AS Year, true AS generated
+FROM days WHERE days.Date NOT IN (SELECT Date FROM calendar_days)
+"""
