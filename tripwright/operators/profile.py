@@ -17,9 +17,10 @@ from tripwright.operators.prepare import broadcast_if_small, is_missing
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 FLOATING_TYPES = ("float", "double")
-# Relative standard deviation of the distinct-count sketch, and the estimate below which
-# the count is recomputed exactly (few distinct values make the exact count cheap).
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of the distinct-count sketch (8192 registers, about
+# 1.2% in practice, so a 5% error bound is over four deviations away), and the estimate
+# below which the count is recomputed exactly (few distinct values make that cheap).
+DISTINCT_RSD = 0.0125
 EXACT_DISTINCT_BELOW = 1000
 
 
