@@ -100,3 +100,7 @@ def test_sample_n_large_path(spark, sf_dir):
         sampling.TOP_N_MAX = old
     assert big.count() == 500
     assert big.exceptAll(small).count() == 0 and small.exceptAll(big).count() == 0
+
+
+def test_credit_numeric_profile(spark, sf_dir):
+    assert_same(Q.credit_numeric_profile(spark, sf_dir), Q.CREDIT_NUMERIC_PROFILE_SQL, sf_dir)
