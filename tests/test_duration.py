@@ -116,3 +116,20 @@ def test_ridge_experiment(spark, sf_dir):
     rows = {r["model"]: r for r in D.train_duration_ridge(spark, sf_dir, fraction=0.2).collect()}
     assert set(rows) == {"ols", "ridge", "ridge_cv"} and rows["ridge_cv"]["alpha"] in D.RIDGE_ALPHAS
     assert rows["ols"]["r2"] >= -0.01
+
+
+def test_grouped_error_report_matches_pandas(spark):
+    from tripwright.operators.metrics import grouped_error_report
+    # made-up scored rows for two models, with ties in the errors
+    rows = [("a", float(y), float(y + (i % 5) - 2)) for i, y in enumerate(range(1, 400))]
+    rows += [("b", float(y), float(y * 0.9)) for y in range(1, 301)]
+    df = spark.createDataFrame(rows, "model string, y double, p double")
+    got = {r["model"]: r for r in grouped_error_report(df, "y", "p", "model").collect()}
+    import pandas as pd
+    pdf = pd.DataFrame(rows, columns=["model", "y", "p"])
+    for m, g in pdf.groupby("model"):
+        e = g["y"] - g["p"]
+        assert got[m]["rows"] == len(g)
+        assert abs(got[m]["mse"] - (e ** 2).mean()) < 1e-9
+        assert abs(got[m]["median_abs_error"] - e.abs().median()) < 1e-12
+        assert abs(got[m]["r2"] - (1 - (e ** 2).mean() / g["y"].var(ddof=0))) < 1e-9

@@ -111,27 +111,44 @@ def pr_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
-def exact_median(df: DataFrame, col: str) -> DataFrame:
-    """Exact median of a column (mean of the two middle values when the count is even).
+def exact_median(df: DataFrame, col: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Exact median of a column (mean of the two middle values when the count is even),
+    per group of ``partition_by`` when given.
 
     Uses per-value counts and bucketed running totals, so memory per task is bounded by a
     bucket of distinct values, not by the whole column.
     """
-    counts = value_counts(df, col)
-    ranked = running_sum(counts, col, ["rows"])
-    n = counts.agg(F.sum("rows").alias("n"))
-    j = ranked.crossJoin(n)
+    keys = list(partition_by)
+    counts = value_counts(df, col, keys)
+    ranked = running_sum(counts, col, ["rows"], keys)
+    n = counts.groupBy(*keys).agg(F.sum("rows").alias("n"))
+    j = ranked.join(F.broadcast(n), keys) if keys else ranked.crossJoin(n)
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.ceil((F.col("n") + 1) / 2)
 
     def covers(r: Column) -> Column:
         return (F.col("before_rows") < r) & (r <= F.col("before_rows") + F.col("rows"))
 
-    return j.agg(
+    return j.groupBy(*keys).agg(
         ((F.max(F.when(covers(lo), F.col(col))) + F.max(F.when(covers(hi), F.col(col)))) / 2).cast("double").alias("median")
     )
 
 
+def grouped_error_report(df: DataFrame, label: str, pred: str, group: str) -> DataFrame:
+    """Per group (such as a model name): rows, mse, r2 and the exact median absolute error,
+    with every group handled by the same few jobs."""
+    y = F.col(label).cast("double")
+    e = y - F.col(pred).cast("double")
+    base = df.groupBy(group).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(e * e).alias("mse"), F.var_pop(y).alias("var_y")
+    )
+    med = exact_median(df.select(group, F.abs(e).alias("abs_error")), "abs_error", [group])
+    return base.join(med, group, "left").select(
+        group, "rows", "mse", F.when(F.col("var_y") > 0, 1 - F.col("mse") / F.col("var_y")).alias("r2"),
+        F.col("median").alias("median_abs_error"),
+    )
+
+
 def regression_metrics(df: DataFrame, label: str, pred: str) -> DataFrame:
     """rows, mse, rmse, mae, r2 (against the label's population variance) and normalized rmse."""
     y = F.col(label).cast("double")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.scalar import key_uniform
 from tripwright.operators import linear as L
-from tripwright.operators.metrics import fit_report, regression_metrics
+from tripwright.operators.metrics import fit_report, grouped_error_report, regression_metrics
 from tripwright.operators.ordered import forward_fill
 from tripwright.operators.sampling import assign_folds, sample_fraction
 from tripwright.plans.trips import cleaned_trips, gender_number, trips_once
@@ -395,15 +395,24 @@ def train_duration_ridge(spark: SparkSession, sf_dir: str, fraction: float = 0.0
     scores = [(m, a) for a, m in ridge_search(per_fold, RIDGE_ALPHAS, 5) if m is not None and not np.isnan(m)]
     best = min(scores)[1] if scores else RIDGE_ALPHAS[-1]
     fits["ridge_cv"] = (best, L.solve_ridge(g, best))
-    results = []
+    # All fitted models score the test rows in one stacked frame, so their metrics come
+    # from the same few jobs.
+    preds = []
     for name, (alpha, fit) in fits.items():
         if fit is None:
-            results.append((name, alpha, n_rows, None, None, None))
             continue
         intercept, weights = fit_dict(REQUEST_FEATURES, fit)
         save_model(linear_model(intercept, weights), f"{base}/models/{name}")
-        rep = fit_report(test.withColumn("prediction", L.linear_expr(intercept, weights)), LABEL, "prediction").first()
-        results.append((name, alpha, n_rows, rep["r2"], rep["mse"], rep["median_abs_error"]))
+        preds.append(F.struct(F.lit(name).alias("model"), L.linear_expr(intercept, weights).alias("prediction")))
+    reports = {}
+    if preds:
+        stacked = test.select(LABEL, F.explode(F.array(*preds)).alias("s")).select(LABEL, "s.model", "s.prediction")
+        reports = {r["model"]: r for r in grouped_error_report(stacked, LABEL, "prediction", "model").collect()}
+    results = []
+    for name, (alpha, _) in fits.items():
+        rep = reports.get(name)
+        results.append((name, alpha, n_rows, rep["r2"] if rep else None, rep["mse"] if rep else None,
+                        rep["median_abs_error"] if rep else None))
     out = spark.createDataFrame(results, "model string, alpha double, rows bigint, r2 double, mse double, median_abs_error double")
     out.write.mode("overwrite").parquet(f"{base}/runs")
     return spark.read.parquet(f"{base}/runs")
