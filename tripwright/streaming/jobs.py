@@ -7,6 +7,11 @@ restart therefore replaces its own output instead of adding a second copy, and t
 as a whole holds every result exactly once.  Repeats are removed with streaming
 de-duplication on the key, whose state lives in the checkpoint; there is no lateness
 cut-off, so a repeat is recognised however late it arrives.
+
+Because that state grows with every distinct key, stateful jobs keep it in the RocksDB
+state store (on executor disk, with changelog checkpoints) unless the session already names
+a store; the default store holds every key in executor heap.  The store in use is recorded
+in the checkpoint, so a restarted query keeps the one it started with.
 """
 
 from __future__ import annotations
@@ -21,10 +26,17 @@ from tripwright.plans.duration import score_requests
 from tripwright.plans.trips import ingest_trip_lines
 
 
-def _batch_writer(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-    return write
+_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def _state_on_disk(spark: SparkSession) -> None:
+    """Use the RocksDB state store for keyed state, unless the session chose a store."""
+    if not spark.conf.get(_STORE_KEY, ""):
+        spark.conf.set(_STORE_KEY, _ROCKSDB_STORE)
+        if not spark.conf.get(_CHANGELOG_KEY, ""):
+            spark.conf.set(_CHANGELOG_KEY, "true")
 
 
 def _run(query_writer, checkpoint: str, available_now: bool = True):
@@ -50,6 +62,7 @@ def score_request_stream(
     intercept: float, weights: Sequence[float], files_per_batch: int = 1,
 ) -> DataFrame:
     """Score JSON requests as files land; each distinct request_id is written once."""
+    _state_on_disk(spark)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     fresh = stream.dropDuplicates(["request_id"])
 
@@ -101,6 +114,7 @@ def stream_duration_by_gender(
     Trip ids already seen are state in the checkpoint, so a repeat never counts twice; the
     complete result is rewritten to ``table`` after every batch.
     """
+    _state_on_disk(spark)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     trips = stream.select("trip_id", "gender", "trip_duration").dropDuplicates(["trip_id"])
     agg = trips.groupBy("gender").agg(
