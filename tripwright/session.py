@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -49,6 +51,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Give the executors' Python workers a copy of this package, once per Spark application.
+
+    Jobs with Python functions call it, so a cluster needs no installation of the package.
+    """
+    sc = spark.sparkContext
+    name = __name__.partition(".")[0]
+    if not any(f.endswith(f"/{name}.zip") for f in sc.listFiles):
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        sc.addPyFile(shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix=f"{name}-"), name), "zip", root, name))
+
+
 def table_path(sf_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
