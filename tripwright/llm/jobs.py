@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import decontamination, simhash
+from tripwright.llm import decontamination, quality_classifier, quality_rules, simhash
 from tripwright.session import load
 
+#: Documents with a lower probability of good quality are rejected.
+QUALITY_CUTOFF = 0.3
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
@@ -23,3 +26,22 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures and the verdict of the quality rules for every document."""
+    found = quality_rules.quality_verdicts(load(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fifth of all ids, whose labels are never learnt."""
+    return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality for every document, learnt from labels outside the held-out fifth."""
+    docs, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
+    model = quality_classifier.train(docs, labels.where(~held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUTOFF).cast("int"))
