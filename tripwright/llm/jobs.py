@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import decontamination, quality_classifier, quality_rules, simhash
+from tripwright.llm import decontamination, quality_classifier, quality_rules, simhash, url_filters
 from tripwright.session import load
 
+#: Addresses that are allowed or blocked whatever their pages hold.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 #: Documents with a lower probability of good quality are rejected.
 QUALITY_CUTOFF = 0.3
 
@@ -45,3 +47,9 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.train(docs, labels.where(~held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUTOFF).cast("int"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block every page by its address; unwanted pages are those labelled poor or toxic."""
+    labels = load(spark, folder, "labels").select(F.col("doc_id").alias("id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"))
+    return url_filters.judge_pages(load(spark, folder, "pages"), labels, URL_RULES)
