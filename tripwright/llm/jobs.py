@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import decontamination, quality_classifier, quality_rules, simhash, url_filters
+from tripwright.llm import chat_format, decontamination, quality_classifier, quality_rules, sharding, simhash, url_filters
 from tripwright.session import load
 
 #: Addresses that are allowed or blocked whatever their pages hold.
@@ -53,3 +53,30 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow or block every page by its address; unwanted pages are those labelled poor or toxic."""
     labels = load(spark, folder, "labels").select(F.col("doc_id").alias("id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"))
     return url_filters.judge_pages(load(spark, folder, "pages"), labels, URL_RULES)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard of 24 and its place there, and its shard once a region with one more is added."""
+    tree = sharding.even_tree(24)
+    placed = sharding.shard_documents(load(spark, folder, "documents"), tree, sharding.with_new_region(tree))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: turns, trained text and length of each."""
+    def digest(texts: Column) -> Column:
+        return F.sha2(F.array_join(texts, "").cast("binary"), 256)
+
+    read = chat_format.format_conversations(turns).select(
+        "conv_id",
+        chat_format.formatted_text(F.col("segments")).alias("formatted"),
+        chat_format.trained_texts(F.col("segments")).alias("trained"),
+    ).withColumn("turns", chat_format.read_turns(F.col("formatted")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        digest(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))).alias("turns_sha256"),
+        F.length(F.array_join("trained", "")).cast("bigint").alias("loss_chars"),
+        digest(F.col("trained")).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
