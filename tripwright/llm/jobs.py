@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import chat_format, decontamination, quality_classifier, quality_rules, sharding, simhash, url_filters
-from tripwright.session import load
+from tripwright.llm import chat_format, decontamination, pieces, quality_classifier, quality_rules, sharding, simhash, token_files, url_filters
+from tripwright.session import job_path, load
 
 #: Addresses that are allowed or blocked whatever their pages hold.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -80,3 +82,29 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         digest(F.col("trained")).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document to SentencePiece ids and decode it again."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode(load(spark, folder, "documents").select("doc_id", "text"), model)
+    return pieces.decode(encoded.select("doc_id", "ids"), model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tokens of all documents as binary files and read each document back."""
+    encoded, dtype = token_files.encode(load(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end=2)
+    target = job_path(spark, "token_files")
+    token_files.write_token_files(encoded, dtype, target)
+    n_tokens = (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens")
+    return token_files.read_token_files(spark, target).select(F.col("id").alias("doc_id"), "start", n_tokens, F.crc32("tokens").alias("ids_crc32"))

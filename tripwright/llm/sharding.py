@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.session import cut_lineage
@@ -37,36 +37,31 @@ def with_new_region(tree: list[Shard], weight: float = 1.0) -> list[Shard]:
     return [*tree, Shard(number, f"region of shard {number}", f"rack of shard {number}", weight)]
 
 
-def _winner(key: Column, weights: dict[tuple[str, ...], float]) -> Column:
-    """Last name of the child with the lowest draw: -ln(u) / weight with u in (0, 1] from key and full name."""
-    def draw(name: tuple[str, ...], weight: float) -> Column:
-        u = (F.shiftrightunsigned(F.xxhash64(key, F.lit("/".join(name))), 11) + 1) / F.lit(float(UNITS))
-        return F.struct((-F.log(u) / F.lit(float(weight))).alias("draw"), F.lit(name[-1]).alias("name"))
+def _winner(key: str, weights: dict[str, float]) -> str:
+    """SQL for the full name of the child with the lowest draw: -ln(u) / weight, with u in (0, 1] from key and name."""
+    draws = [f"struct(-ln((shiftrightunsigned(xxhash64({key}, '{name}'), 11) + 1) / {UNITS}D) / {float(weight)}D AS draw, '{name}' AS name)" for name, weight in sorted(weights.items())]
+    return f"least({', '.join(draws)}).name" if len(draws) > 1 else f"'{next(iter(weights))}'"
 
-    draws = [draw(name, weight) for name, weight in sorted(weights.items())]
-    return (F.least(*draws) if len(draws) > 1 else draws[0])["name"]
 
+def place(rows: DataFrame, key: str, tree: list[Shard], name: str) -> DataFrame:
+    """``rows`` with one more column: the number of the shard that the column ``key`` falls to.
 
-def place(rows: DataFrame, key: Column, tree: list[Shard], name: str) -> DataFrame:
-    """``rows`` with one more column: the number of the shard that the key falls to.
-
-    Equal keys share a shard; a null key is a key like any other.
+    Equal keys share a shard; a null key is a key like any other.  Names of regions and racks
+    consist of letters, digits and blanks.
     """
-    if not tree or any(s.weight <= 0 for s in tree):
-        raise ValueError("a tree needs at least one shard, and weights above zero")
-    here, levels = F.lit(""), [lambda s: (s.region,), lambda s: (s.region, s.rack), lambda s: (s.region, s.rack, str(s.number))]
-    for level, full_name in enumerate(levels):
-        parents: dict[str, dict[tuple[str, ...], float]] = {}
+    if not tree or any(s.weight <= 0 or not f"{s.region}{s.rack}".replace(" ", "").isalnum() for s in tree):
+        raise ValueError("a tree needs at least one shard, weights above zero and plain names")
+    levels = [("", f"{name} region"), (f"{name} region", f"{name} rack"), (f"{name} rack", f"{name} leaf")]
+    for depth, (above, column) in enumerate(levels):
+        parents: dict[str, dict[str, float]] = {}
         for s in tree:
-            children = parents.setdefault("/".join(full_name(s)[:-1]), {})
-            children[full_name(s)] = children.get(full_name(s), 0.0) + s.weight
-        won = F.lit(None).cast("string")
-        for parent, children in parents.items():
-            won = F.when(here == parent, _winner(key, children)).otherwise(won)
-        column = f"{name} level {level}"
-        rows = rows.withColumn(column, F.concat_ws("/", here, won) if level == 1 else won)
-        here = F.col(f"`{column}`")
-    return rows.withColumn(name, here.cast("int")).drop(*(f"{name} level {k}" for k in range(3)))
+            names = [s.region, s.rack, str(s.number)]
+            children = parents.setdefault("/".join(names[:depth]), {})
+            child = "/".join(names[: depth + 1])
+            children[child] = children.get(child, 0.0) + s.weight
+        cases = " ".join(f"WHEN '{parent}' THEN {_winner(key, children)}" for parent, children in parents.items())
+        rows = rows.withColumn(column, F.expr(f"CASE {f'`{above}`' if above else repr('')} {cases} END"))
+    return rows.withColumn(name, F.substring_index(f"{name} leaf", "/", -1).cast("int")).drop(*(column for _, column in levels))
 
 
 def number_in_groups(rows: DataFrame, group: str, name: str) -> DataFrame:
@@ -94,5 +89,5 @@ def shard_documents(docs: DataFrame, tree: list[Shard], grown: list[Shard], id_c
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), (F.octet_length(text) + F.lit(8)).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    placed = place(place(rows, F.col("id"), tree, "shard"), F.col("id"), grown, "grown_shard")
+    placed = place(place(rows, "id", tree, "shard"), "id", grown, "grown_shard")
     return number_in_groups(placed, "shard", "slot").select(F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot", "grown_shard")
