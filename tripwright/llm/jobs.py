@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import chat_format, decontamination, pieces, quality_classifier, quality_rules, sharding, simhash, token_files, url_filters
+from tripwright.llm import chat_format, decontamination, page_text, pieces, quality_classifier, quality_rules, sharding, simhash, token_files, url_filters
 from tripwright.session import job_path, load
 
 #: Addresses that are allowed or blocked whatever their pages hold.
@@ -43,10 +43,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
 
 
+def quality_model(spark: SparkSession, folder: str) -> quality_classifier.QualityModel:
+    """Quality model learnt from the labels outside the held-out fifth."""
+    labels = load(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    return quality_classifier.train(load(spark, folder, "documents"), labels)
+
+
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of good quality for every document, learnt from labels outside the held-out fifth."""
-    docs, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
-    model = quality_classifier.train(docs, labels.where(~held_out(F.col("doc_id"))))
+    docs, model = load(spark, folder, "documents"), quality_model(spark, folder)
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUTOFF).cast("int"))
 
@@ -108,3 +113,8 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(encoded, dtype, target)
     n_tokens = (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens")
     return token_files.read_token_files(spark, target).select(F.col("id").alias("doc_id"), "start", n_tokens, F.crc32("tokens").alias("ids_crc32"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every web page."""
+    return page_text.extract_texts(load(spark, folder, "pages").select("page_id", "url", "html"))

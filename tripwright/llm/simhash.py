@@ -220,3 +220,16 @@ def near_duplicates(
     named = firsts.join(roots, firsts["fingerprint"] == roots["node"], "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     least = named.groupBy("root").agg(F.min("first").alias("component_id"))
     return rows.join(named.join(least, "root").select("fingerprint", "component_id"), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """The rows of ``docs``, unchanged, less all but one of each group of near duplicates.
+
+    The row with the smallest id stays, and of several such rows one.  ``docs`` is read twice
+    and must give its rows in the same order both times, as stored tables do.
+    """
+    row = "row number of near duplicates"
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    found = near_duplicates(numbered.select(F.struct(id_col, row).alias("at"), text_col), "at", text_col, **settings)
+    kept = cut_lineage(found.where(F.col("at") == F.col("component_id")).select(f"at.`{row}`"))
+    return numbered.join(kept, row, "left_semi").drop(row)
