@@ -217,6 +217,8 @@ def page_text(html: str | None) -> str:
     """Visible text of one page; a null page is an empty one."""
     tree = TreeBuilder()
     tree.feed(html or "")
+    if tree.rawdata.startswith("<!--"):  # an open comment runs to the end of the page
+        tree.rawdata = ""
     tree.close()
     return layout(tree.root)
 
