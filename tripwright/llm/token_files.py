@@ -10,10 +10,11 @@ files into memory where the folder is local.
 from __future__ import annotations
 
 import os
-import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,9 +27,9 @@ from tokenizers import Tokenizer
 
 from tripwright.session import cut_lineage, ship_package
 
-CACHED_WORDS = 500_000
+CACHED_WORDS, LONGEST_CACHED = 1_000_000, 60
 READ_BYTES = 16 << 20
-BLANKS = re.compile("[ \n\r\t]+")
+BLANKS = str.maketrans("\n\r\t", "   ")
 
 
 class WordEncoder:
@@ -43,17 +44,20 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """Packed ids of whole texts, each with the end id; a null text is an empty one."""
-        split = [BLANKS.split(t or "") for t in texts]
+        split = [(t or "").translate(BLANKS).split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        known = self.known
-        new = list({w for words in split for w in words if w not in known})
+        new = list(set(chain.from_iterable(split)) - self.known.keys())
         for k in range(0, len(new), 10_000):
             part = new[k : k + 10_000]
-            for word, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(made.ids, dtype=self.dtype).tobytes()
+            made = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update((word, array(self.dtype.char, m.ids).tobytes()) for word, m in zip(part, made))
         last = np.array([end], dtype=self.dtype).tobytes()
-        return [b"".join([known[w] for w in words]) + last for words in split]
+        packed = [b"".join(map(self.known.__getitem__, words)) + last for words in split]
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del self.known[word]
+        return packed
 
 
 @cache
