@@ -19,6 +19,7 @@ from itertools import groupby
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -27,8 +28,9 @@ from pyspark.sql import functions as F
 from tripwright.session import ship_package
 
 SPACE = "▁"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 LONGEST_CACHED = 60
+NO_IDS = np.zeros(0, dtype=np.int32)
 UNKNOWN = " \u2047 ".encode()
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 codecs.register_error("one mark per byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
@@ -164,9 +166,11 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: st
     """
     name = _share(docs, model_file)
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([codec(name).encode(t) for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        made = [codec(name).encode(t.as_py()) for t in texts]
+        ends = np.cumsum([0, *map(len, made)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*made, NO_IDS])))
 
     return docs.withColumn(ids_col, ids(docs[text_col]))
 
