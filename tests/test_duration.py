@@ -5,6 +5,7 @@ from conftest import duck
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tripwright.operators import linear as L
 from tripwright.plans import duration as D
 from tripwright.plans.trips import CLEAN_TRIPS_SQL
 
@@ -133,3 +134,22 @@ def test_grouped_error_report_matches_pandas(spark):
         assert abs(got[m]["mse"] - (e ** 2).mean()) < 1e-9
         assert abs(got[m]["median_abs_error"] - e.abs().median()) < 1e-12
         assert abs(got[m]["r2"] - (1 - (e ** 2).mean() / g["y"].var(ddof=0))) < 1e-9
+
+
+def test_least_squares_with_constant_features_or_no_rows(spark):
+    rows = spark.range(1003).selectExpr("id * 2.0 + 1 AS y", "id AS x", "1.7D AS c", "3.3D AS d")
+    for constant in ("c", "d"):
+        assert L.solve_ridge(L.gram(rows, "y", ["x", constant])) is None
+    assert L.solve_ridge(L.gram(rows.where("id < 0"), "y", ["x"])) is None
+    intercept, weights = L.solve_ridge(L.gram(rows, "y", ["x"]))
+    assert abs(intercept - 1) < 1e-6 and abs(weights[0] - 2) < 1e-9
+
+
+def test_requests_must_be_one_json_object(spark):
+    # Made-up payloads: the first is sound, the others hold more or other text than JSON allows.
+    sound = '{"data": [[1, 2, 3, 4, 5]], "method": "predict"}'
+    payloads = [sound, f" {sound} ", sound + "}", sound + " x", sound + "," + sound, sound.replace('"', "'"), sound[:-1], None]
+    made = spark.createDataFrame([(k, None, p) for k, p in enumerate(payloads)], "request_id bigint, received_at timestamp, payload string")
+    out = {r["request_id"]: r for r in D.score_requests(made, 1.0, [1.0] * 5).collect()}
+    assert [out[k]["predictions"] for k in range(8)] == [[16.0], [16.0]] + [None] * 6
+    assert all(out[k]["error"] for k in range(2, 8))

@@ -26,6 +26,8 @@ def test_seconds_truncate(spark):
     df = spark.createDataFrame([("2018-05-01 00:00:00.9", "2018-05-01 00:00:30.1")], "a string, b string").select(
         F.to_timestamp_ntz("a").alias("a"), F.to_timestamp_ntz("b").alias("b"))
     assert df.select(seconds_between("a", "b")).first()[0] == 29
+    far = spark.sql("SELECT TIMESTAMP'1950-01-01 00:00:00' AS a, TIMESTAMP'2050-01-01 00:00:00' AS b")
+    assert far.select(seconds_between("a", "b")).first()[0] is None
 
 
 def test_parse_dirty_lines(spark):
@@ -35,11 +37,12 @@ def test_parse_dirty_lines(spark):
     lines = [
         ("f", 1, header), ("f", 2, good), ("f", 3, good.replace("351,", '"N/A",', 1)),
         ("f", 4, good.replace(",1990,", ",NULL,")), ("f", 5, good + ",extra"), ("f", 6, good[:40]), ("f", 7, ""),
-        ("f", 8, header), ("f", 9, good.replace('"Subscriber",1990', '"",')),
+        ("f", 8, header), ("f", 9, good.replace('"Subscriber",1990', '"",')), ("f", 10, "   "),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
     out = {r["line_no"]: r for r in parse_trip_lines(df).collect()}
     assert [out[i]["status"] for i in range(1, 10)] == ["header", "good", "malformed", "malformed", "malformed", "malformed", "empty", "header", "good"]
+    assert out[10]["status"] == "malformed"
     assert out[2]["start_station_name"] == "A St, Corner" and out[2]["trip_duration"] == 351
     assert str(out[2]["start_time"]) == "2019-07-01 01:08:55.635400"
     assert out[9]["usertype"] is None and out[9]["birth_year"] is None

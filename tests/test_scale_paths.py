@@ -11,7 +11,6 @@ from tripwright.operators import metrics, ordered, sampling
 def small_buckets(monkeypatch):
     monkeypatch.setattr(ordered, "BUCKET_ROWS", 500)
     monkeypatch.setattr(sampling, "RANK_BUCKET_ROWS", 300)
-    monkeypatch.setattr(sampling, "TOP_N_MAX", 10)
 
 
 def _rows(df, cols):

@@ -88,18 +88,31 @@ def test_ingest_credit(spark, sf_dir):
         Q.ingest_credit_file(spark, sf_dir, "credit_once")
 
 
-def test_sample_n_large_path(spark, sf_dir):
+def test_sample_n_equals_a_full_sort(spark, sf_dir, monkeypatch):
     from tripwright.operators import sampling
     src = spark.read.parquet(f"{sf_dir}/taxi_trips.parquet")
-    small = sampling.sample_n(src, 500, 5)
-    old = sampling.TOP_N_MAX
-    sampling.TOP_N_MAX = 10
+    want = src.withColumn("_u", sampling.row_uniform(5, *src.columns)).orderBy("_u", *src.columns).limit(500).drop("_u")
+    for bucket_rows in (sampling.RANK_BUCKET_ROWS, 300):
+        monkeypatch.setattr(sampling, "RANK_BUCKET_ROWS", bucket_rows)
+        got = sampling.sample_n(src, 500, 5)
+        assert got.count() == 500
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_one_month_is_written_by_several_tasks(spark, tmp_path):
+    import glob
+
+    from tripwright.sources import write_partitioned
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
     try:
-        big = sampling.sample_n(src, 500, 5)
+        rows = spark.range(0, 400_000, 1, 8).selectExpr("id", "uuid() AS text", "if(id % 1000 = 0, 4, 5) AS month")
+        write_partitioned(rows, f"{tmp_path}/months", ["month"])
     finally:
-        sampling.TOP_N_MAX = old
-    assert big.count() == 500
-    assert big.exceptAll(small).count() == 0 and small.exceptAll(big).count() == 0
+        spark.conf.set(size, before)
+    assert len(glob.glob(f"{tmp_path}/months/month=5/*.parquet")) > 2
+    assert spark.read.parquet(f"{tmp_path}/months").count() == 400_000
 
 
 def test_credit_numeric_profile(spark, sf_dir):

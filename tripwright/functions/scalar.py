@@ -51,8 +51,8 @@ def speed_kmh(distance_km, seconds) -> Column:
 
 
 def seconds_between(start, end) -> Column:
-    """Whole seconds from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("int")
+    """Whole seconds from ``start`` to ``end``, truncated toward zero; NULL where an int can't hold them."""
+    return F.timestamp_diff("SECOND", _col(start), _col(end)).try_cast("int")
 
 
 def day_part(hour) -> Column:

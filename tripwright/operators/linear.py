@@ -104,12 +104,16 @@ def solve_ridge(g: Gram, penalty: np.ndarray | float = 0.0) -> tuple[float, np.n
     ``penalty`` 0 is ordinary least squares.  Returns None when the minimiser is not unique
     (a rank-deficient design with no penalty on the deficient direction).
     """
+    if g.n < 1:
+        return None
     cxx, cxy, _ = g.centred()
     k = len(cxy)
     pen = np.broadcast_to(np.asarray(penalty, dtype=float), (k,))
+    # What centring leaves of a constant feature is rounding error of its raw sum of squares.
+    constant = np.diag(cxx) <= RANK_TOL * np.diag(g.sxx)
+    cxx[constant], cxx[:, constant] = 0.0, 0.0
+    cxy = np.where(constant, 0.0, cxy)
     a = cxx + np.diag(pen)
-    if g.n < 1:
-        return None
     scale = np.sqrt(np.maximum(np.diag(a), 0.0))
     if np.any(scale == 0):
         return None

@@ -19,8 +19,6 @@ from tripwright.operators.prepare import broadcast_if_small
 # Expected rows per bucket when ranking rows by their random number, and the most buckets.
 RANK_BUCKET_ROWS = 1_000_000
 MAX_RANK_BUCKETS = 100_000
-# Largest sample drawn with a per-task top-n heap.
-TOP_N_MAX = 100_000
 
 
 def sample_fraction(df: DataFrame, key: str, seed: int, fraction: float = 0.01) -> DataFrame:
@@ -60,15 +58,12 @@ def sample_n(df: DataFrame, n: int, seed: int, key: str | None = None) -> DataFr
     """Exactly ``min(n, rows)`` rows without replacement, repeatably for a seed.
 
     Rows are ordered by their uniform number (ties broken by content) and the first ``n``
-    kept.  A small ``n`` uses a per-task top-n merged once (only ``n`` rows per task move).
-    A large ``n`` never builds a heap of that size: the uniform number is cut into
+    kept, without sorting them all or merging them in one task: the number is cut into
     equal-width buckets, bucket counts (a bounded list) locate the bucket holding the
     n-th row, and only that bucket is ranked.
     """
     cols = df.columns
     u = key_uniform(key, seed) if key else row_uniform(seed, *cols)
-    if n <= TOP_N_MAX:
-        return df.withColumn("_u", u).orderBy("_u", *cols).limit(n).drop("_u")
     total = df.count()
     if n >= total:
         return df

@@ -326,7 +326,9 @@ def score_requests(requests: DataFrame, intercept: float, weights: list[float],
     """
     num = F.from_json(F.col("payload"), REQUEST_SCHEMA_NUM).getField("data")
     txt = F.from_json(F.col("payload"), REQUEST_SCHEMA_TEXT).getField("data")
-    p = requests.withColumns({"_num": num, "_txt": txt})
+    # Within brackets, text after the object or a second object shows as an error or a second element.
+    whole = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    p = requests.withColumns({"_num": num, "_txt": F.when(F.size(whole) == 1, txt)})
     bad_width = F.exists("_txt", lambda r: F.coalesce(F.size(r), F.lit(-1)) != width)
     bad_value = F.exists("_txt", lambda r: F.exists(r, lambda v: v.isNull() | ~v.rlike(JSON_NUMBER)))
     bad_number = F.exists("_num", lambda r: F.exists(r, lambda v: v.isNull()))

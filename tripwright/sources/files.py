@@ -82,6 +82,6 @@ def save_table(
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> str:
     """Write Parquet folders by ``partition_by``; rows are clustered by the keys first so each
-    task writes few files."""
-    (df.repartition(*partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path))
+    task writes few files, and a folder with many rows is split among several tasks."""
+    (df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path))
     return path

@@ -65,7 +65,7 @@ def parse_trip_lines(lines: DataFrame, headers: DataFrame | None = None) -> Data
     """
     if headers is None:
         headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
-    joined = lines.join(headers, "file_name", "left")
+    joined = lines.join(F.broadcast(headers), "file_name", "left")  # one short row per file
     parsed = F.from_csv(F.col("line"), _RAW_SCHEMA, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
     raw = joined.select("file_name", "line_no", "line", "header", parsed.alias("_raw"), field_count(F.col("line")).alias("_nfields"))
     texts = {name: F.nullif(F.col(f"_raw.{name}"), F.lit("")) for name, _ in TRIP_FIELDS}
@@ -79,7 +79,7 @@ def parse_trip_lines(lines: DataFrame, headers: DataFrame | None = None) -> Data
         ok = ok & (F.col(f"_t_{name}").isNull() | F.col(name).isNotNull())
     status = (
         F.when(F.col("line") == F.col("header"), "header")
-        .when(F.trim(F.col("line")) == "", "empty")
+        .when(F.col("line") == "", "empty")
         .when(ok, "good")
         .otherwise("malformed")
     )
