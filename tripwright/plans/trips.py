@@ -170,14 +170,19 @@ def clean_trips(spark: SparkSession, sf_dir: str, table: str = "clean_trips") ->
 # Enrichment with route distances and the calendar.
 
 
-def enrich(cleaned: DataFrame, distances: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Trips with a known route pair and a plausible speed, plus hour and calendar fields."""
+def plausible_trips(cleaned: DataFrame, distances: DataFrame) -> DataFrame:
+    """Trips with a known route pair and a plausible speed."""
     pairs = distances.select("start_station_id", "end_station_id")
     # A semi join keeps each trip once however often its pair is listed.
     routed = cleaned.join(broadcast_if_small(pairs), ["start_station_id", "end_station_id"], "left_semi")
     lo, hi = SPEED_KMH_BOUNDS
     speed = speed_kmh(F.col("distance_bwn_stations"), F.col("trip_duration"))
-    fast = routed.where((speed > lo) & (speed < hi)).withColumns(
+    return routed.where((speed > lo) & (speed < hi))
+
+
+def enrich(cleaned: DataFrame, distances: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Trips with a known route pair and a plausible speed, plus hour and calendar fields."""
+    fast = plausible_trips(cleaned, distances).withColumns(
         {"hour": F.hour("start_time").cast("int"), "date": F.to_date("start_time")}
     )
     cal = calendar.select("Date", *CALENDAR_COLUMNS)

@@ -20,9 +20,33 @@ def read_parquet(spark: SparkSession, path: str, base_path: str | None = None) -
     return reader.parquet(path)
 
 
+# Values come back as they were: quotes are doubled, blanks and line breaks stay, and only
+# a quoted empty field is an empty text (an unquoted one is NULL).
+CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A reader turns each text equal to this value into NULL, so it is a noncharacter that no text holds.
+READ_AS_NULL = "\uffff"
+
+
 def read_csv(spark: SparkSession, path: str, header: bool = False, sep: str = ",") -> DataFrame:
-    """Read CSV as text columns (positional ``_c0``, ``_c1`` ... without a header), no inference."""
-    return spark.read.option("header", header).option("sep", sep).option("inferSchema", False).csv(path)
+    """Read CSV as text columns (positional ``_c0``, ``_c1`` ... without a header), no inference.
+
+    With a header, a file whose column names differ from those of the others stops the job.
+    """
+    return spark.read.options(
+        **CSV_OPTIONS, emptyValue="", nullValue=READ_AS_NULL, multiLine=True, header=header, sep=sep, enforceSchema=not header
+    ).csv(path)
+
+
+def write_csv(df: DataFrame, path: str, header: bool = False, partition_by: list[str] | None = None) -> str:
+    """Write CSV files that ``read_csv`` reads back without loss, in folders by ``partition_by``.
+
+    Quoted line breaks keep a reader from splitting a file, so files hold at most a million rows.
+    """
+    keys = partition_by or []
+    text = df.select(*(F.col(f"`{c}`").cast("string").alias(c) for c in df.columns))
+    writer = (text.hint("rebalance", *(F.col(f"`{c}`") for c in keys)) if keys else text).write
+    writer.options(**CSV_OPTIONS, emptyValue='""', nullValue="", header=header, maxRecordsPerFile=1_000_000).partitionBy(*keys).csv(path)
+    return path
 
 
 def read_time_range(
