@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from tripwright.operators.prepare import broadcast_if_small
 
-# Rows per range bucket, and the most buckets a single order column is cut into.
+# Rows per range bucket.
 BUCKET_ROWS = 1_000_000
-MAX_BUCKETS = 20_000
 
 
 def with_range_bucket(df: DataFrame, order_col: str, bucket_col: str = "_bucket", rows: int | None = None) -> DataFrame:
     """Add a bucket number that never decreases with ``order_col``."""
     n = df.count() if rows is None else rows
-    k = min(MAX_BUCKETS, max(1, math.ceil(n / BUCKET_ROWS)))
+    k = max(1, math.ceil(n / BUCKET_ROWS))
     if k == 1:
         return df.withColumn(bucket_col, F.lit(0))
     probs = [i / k for i in range(1, k)]

@@ -103,23 +103,15 @@ def join_calendar(df: DataFrame, calendar: DataFrame, on: str = "date", calendar
     return joined.drop("_cal_date")
 
 
-# Largest vocabulary found from the data for 0/1 columns; a larger one is refused rather
-# than cut, and needs an explicit category list.
-MAX_DUMMY_CATEGORIES = 1000
-
-
 def dummies(df: DataFrame, col: str, categories=None, names=None, drop: bool = False) -> DataFrame:
     """One 0/1 column per category of ``col`` (exact match; NULL gives all zeros).
 
-    ``categories`` fixes the vocabulary; otherwise the sorted distinct values are used,
-    a bounded list.  ``names`` maps categories to column names (default: the value).
+    ``categories`` fixes the vocabulary; otherwise the sorted distinct values are used.  ``names`` maps categories to column names (default: the value).
     Name collisions with existing columns are refused.
     """
     if categories is None:
-        found = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().limit(MAX_DUMMY_CATEGORIES + 1).collect()]
-        if len(found) > MAX_DUMMY_CATEGORIES:
-            raise ValueError(f"{col} has more than {MAX_DUMMY_CATEGORIES} categories; pass them explicitly")
-        categories = sorted(found)
+        # One value per column of the result.
+        categories = sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
     names = names or {c: str(c) for c in categories}
     new = [names[c] for c in categories]
     clash = (set(new) & (set(df.columns) - {col})) | ({n for n in new if new.count(n) > 1})

@@ -17,11 +17,9 @@ from tripwright.operators.prepare import broadcast_if_small, is_missing
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 FLOATING_TYPES = ("float", "double")
-# Relative standard deviation asked of the distinct-count sketch (8192 registers, about
-# 1.2% in practice, so a 5% error bound is over four deviations away), and the estimate
-# below which the count is recomputed exactly (few distinct values make that cheap).
-DISTINCT_RSD = 0.0125
-EXACT_DISTINCT_BELOW = 1000
+# Binary logarithm of the distinct-count sketch's registers; estimates stay within about 1%,
+# and small counts are exact.
+SKETCH_BITS = 14
 
 
 def _q(c: str) -> Column:
@@ -36,7 +34,7 @@ def _unpivot_row(row, names: Sequence[str], fields: Sequence[str]) -> list[tuple
     return [(n, *[row[f"{f}__{i}"] for f in fields]) for i, n in enumerate(names)]
 
 
-def exact_distinct_counts(df: DataFrame, cols: Sequence[str], valid: bool = True) -> dict:
+def exact_distinct_counts(df: DataFrame, cols: Sequence[str]) -> dict:
     """Exact distinct counts of non-missing values for many columns in one shuffle.
 
     Values are stacked as (position, text) pairs and grouped, with partial aggregation on
@@ -46,11 +44,10 @@ def exact_distinct_counts(df: DataFrame, cols: Sequence[str], valid: bool = True
     types = dict(df.dtypes)
     items = []
     for i, c in enumerate(cols):
-        keep = _valid(df, c) if valid else _q(c).isNotNull()
         col = _q(c)
         if types[c] in FLOATING_TYPES:
             col = F.when(col == 0, F.lit(0.0)).otherwise(col)  # -0.0 and 0.0 are one value
-        value = F.when(keep, col.cast("string"))
+        value = F.when(_valid(df, c), col.cast("string"))
         items.append(F.struct(F.lit(i).alias("pos"), value.alias("v")))
     stacked = df.select(F.explode(F.array(*items)).alias("s")).select("s.pos", "s.v").where(F.col("v").isNotNull())
     pairs = stacked.groupBy("pos", "v").agg(F.count(F.lit(1)).alias("_n"))
@@ -265,18 +262,15 @@ def top_values(df: DataFrame, cols: Sequence[str], k: int = 10) -> DataFrame:
     )
 
 
-def distinct_estimates(df: DataFrame, cols: Sequence[str], rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ distinct counts of non-NULL values in one pass.
+def distinct_estimates(df: DataFrame, cols: Sequence[str], bits: int = SKETCH_BITS) -> DataFrame:
+    """Distinct counts of non-NULL values from HyperLogLog sketches of their hashes, in one pass."""
+    def estimate(c: str) -> Column:
+        value = F.when(_q(c).isNotNull(), F.xxhash64(_q(c)))
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, bits)), F.lit(0))
 
-    Columns whose estimate is small are recounted exactly in a second pass; that pass only
-    shuffles their few distinct values.
-    """
-    est = df.agg(*[F.approx_count_distinct(_q(c), rsd=rsd).alias(f"d__{i}") for i, c in enumerate(cols)]).first()
-    values = {c: int(est[f"d__{i}"]) for i, c in enumerate(cols)}
-    small = [c for c in cols if values[c] < EXACT_DISTINCT_BELOW]
-    if small:
-        values.update(exact_distinct_counts(df, small, valid=False))
-    return df.sparkSession.createDataFrame([(c, values[c]) for c in cols], "column_name string, approx_distinct bigint")
+    wide = df.agg(*[estimate(c).alias(f"d__{i}") for i, c in enumerate(cols)])
+    counts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"d__{i}").alias("approx_distinct")) for i, c in enumerate(cols)])
+    return wide.select(F.explode(counts).alias("s")).select("s.*")
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:

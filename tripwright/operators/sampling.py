@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from tripwright.functions.scalar import key_uniform, row_uniform
 from tripwright.operators.prepare import broadcast_if_small
 
-# Expected rows per bucket when ranking rows by their random number, and the most buckets.
+# Expected rows per bucket when ranking rows by their random number.
 RANK_BUCKET_ROWS = 1_000_000
-MAX_RANK_BUCKETS = 100_000
 
 
 def sample_fraction(df: DataFrame, key: str, seed: int, fraction: float = 0.01) -> DataFrame:
@@ -59,7 +58,7 @@ def sample_n(df: DataFrame, n: int, seed: int, key: str | None = None) -> DataFr
 
     Rows are ordered by their uniform number (ties broken by content) and the first ``n``
     kept, without sorting them all or merging them in one task: the number is cut into
-    equal-width buckets, bucket counts (a bounded list) locate the bucket holding the
+    equal-width buckets, bucket counts (one number per million rows) locate the bucket holding the
     n-th row, and only that bucket is ranked.
     """
     cols = df.columns
@@ -67,7 +66,7 @@ def sample_n(df: DataFrame, n: int, seed: int, key: str | None = None) -> DataFr
     total = df.count()
     if n >= total:
         return df
-    k = min(MAX_RANK_BUCKETS, max(1, math.ceil(total / RANK_BUCKET_ROWS)))
+    k = max(1, math.ceil(total / RANK_BUCKET_ROWS))
     b = df.withColumn("_u", u).withColumn("_b", F.least(F.floor(F.col("_u") * k), F.lit(k - 1)).cast("int"))
     counts = sorted((r["_b"], r["c"]) for r in b.groupBy("_b").agg(F.count(F.lit(1)).alias("c")).collect())
     before, cut = 0, None
@@ -95,7 +94,7 @@ def stratified_split(
     counted = df.withColumn("_u", u)
     class_sizes = counted.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
     total = class_sizes.agg(F.sum("_c")).first()[0] or 0
-    k = min(MAX_RANK_BUCKETS, max(1, math.ceil(total / RANK_BUCKET_ROWS)))
+    k = max(1, math.ceil(total / RANK_BUCKET_ROWS))
     b = counted.withColumn("_b", F.least(F.floor(F.col("_u") * k), F.lit(k - 1)).cast("int"))
     per_bucket = b.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_nb"))
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

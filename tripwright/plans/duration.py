@@ -28,7 +28,7 @@ from tripwright.operators.metrics import fit_report, grouped_error_report, regre
 from tripwright.operators.ordered import forward_fill
 from tripwright.operators.sampling import assign_folds, sample_fraction
 from tripwright.plans.trips import cleaned_trips, gender_number, trips_once
-from tripwright.session import job_path, load
+from tripwright.session import job_path, load, path_exists
 from tripwright.sources.files import save_table
 
 LABEL = "trip_duration"
@@ -36,6 +36,7 @@ OLS_FEATURES = ["distance_bwn_stations", "Subscriber", "male_gender", "female_ge
 LASSO_FEATURES = ["start_station_id", "end_station_id", "bike_id", "gender"]
 REQUEST_FEATURES = ["start_station_id", "end_station_id", "bike_id", "birth_year", "gender"]
 RIDGE_ALPHAS = (0.001, 0.01, 0.1, 1.0)
+RIDGE_MODELS = ("ols", "ridge", "ridge_cv")
 SEED = 42
 JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
@@ -59,6 +60,11 @@ def save_model(model: PipelineModel, path: str) -> str:
     return path
 
 
+def score_saved(path: str, df: DataFrame) -> DataFrame:
+    """``df`` scored by the model saved at ``path``, whichever process saved it."""
+    return PipelineModel.load(path).transform(df)
+
+
 def fit_dict(features: list[str], fit) -> tuple[float, dict]:
     intercept, w = fit
     return float(intercept), {c: float(v) for c, v in zip(features, w)}
@@ -169,8 +175,8 @@ def ridge_search(per_fold: dict, alphas, k: int) -> list[tuple[float, float]]:
     return scores
 
 
-def grid_search_ridge(spark: SparkSession, sf_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
-    """Mean 5-fold test MSE per ridge penalty; the best penalty is refitted and saved."""
+def grid_search_ridge(spark: SparkSession, sf_dir: str, k: int = 5, seed: int = SEED, model_path: str | None = None) -> DataFrame:
+    """Mean 5-fold test MSE per ridge penalty; the best penalty is refitted and saved to ``model_path``."""
     rows = assign_folds(ols_rows(spark, sf_dir), "trip_id", seed, k)
     per_fold = L.grouped_gram(rows, "fold", LABEL, OLS_FEATURES)
     scores = ridge_search(per_fold, RIDGE_ALPHAS, k)
@@ -182,7 +188,7 @@ def grid_search_ridge(spark: SparkSession, sf_dir: str, k: int = 5, seed: int =
     if best is not None:
         fit = L.solve_ridge(total, best)
         if fit is not None:
-            save_model(linear_model(*fit_dict(OLS_FEATURES, fit)), job_path(spark, "models", "ridge_duration"))
+            save_model(linear_model(*fit_dict(OLS_FEATURES, fit)), model_path or job_path(spark, "models", "ridge_duration"))
     return spark.createDataFrame(
         [(a, m, a == best) for a, m in scores], "alpha double, mean_test_mse double, is_best boolean"
     )
@@ -193,10 +199,10 @@ def grid_search_ridge(spark: SparkSession, sf_dir: str, k: int = 5, seed: int =
 
 
 def ols_scored(spark: SparkSession, sf_dir: str) -> DataFrame:
-    rows = ols_rows(spark, sf_dir)
+    """The cleaned trips with their least-squares prediction, NULL when the fit is not unique."""
     fit = ols_fit(spark, sf_dir)
-    intercept, weights = fit_dict(OLS_FEATURES, fit)
-    return rows.withColumn("prediction", L.linear_expr(intercept, weights))
+    prediction = F.lit(None).cast("double") if fit is None else L.linear_expr(*fit_dict(OLS_FEATURES, fit))
+    return ols_rows(spark, sf_dir).withColumn("prediction", prediction)
 
 
 def duration_fit_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -216,7 +222,8 @@ def duration_median_error_approx(spark: SparkSession, sf_dir: str, rel_error: fl
 
 
 def residual_bins(df: DataFrame, label: str, pred: str, bins: int = 10) -> DataFrame:
-    """Observed against predicted per equal-width bin of the prediction (non-empty bins)."""
+    """Observed against predicted per equal-width bin of the prediction (non-empty bins, rows with a prediction)."""
+    df = df.where(F.col(pred).isNotNull())
     bounds = df.agg(F.min(pred).alias("lo_p"), F.max(pred).alias("hi_p"))
     j = df.crossJoin(bounds)
     w = (F.col("hi_p") - F.col("lo_p")) / bins
@@ -255,8 +262,8 @@ def split_side(key: str, seed: int, train_share: float = 0.7) -> Column:
     return F.when(key_uniform(key, seed) < train_share, "train").otherwise("test")
 
 
-def train_duration_lasso(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
-    """Fit the L1 model on 70% of trips (75/25 holdout tuning), save it, score the 30%."""
+def train_duration_lasso(spark: SparkSession, sf_dir: str, seed: int = SEED, model_path: str | None = None) -> DataFrame:
+    """Fit the L1 model on 70% of trips (75/25 holdout tuning), save it to ``model_path``, score the 30%."""
     rows = lasso_rows(spark, sf_dir).withColumn("split", split_side("trip_id", seed))
     base = model_dir(spark, "duration_lasso", sf_dir)
     rows.write.mode("overwrite").parquet(f"{base}/split")
@@ -272,7 +279,7 @@ def train_duration_lasso(spark: SparkSession, sf_dir: str, seed: int = SEED) ->
     )
     model = Pipeline(stages=[assembler, tvs]).fit(train)
     best = PipelineModel(stages=[model.stages[0], model.stages[1].bestModel])
-    save_model(best, f"{base}/model")
+    save_model(best, model_path or f"{base}/model")
     test.write.mode("overwrite").parquet(f"{base}/test")
     scored = best.transform(test)
     counts = rows.groupBy().agg(
@@ -287,20 +294,17 @@ def train_duration_lasso(spark: SparkSession, sf_dir: str, seed: int = SEED) ->
 
 def saved_lasso(spark: SparkSession, sf_dir: str) -> PipelineModel:
     path = f"{model_dir(spark, 'duration_lasso', sf_dir)}/model"
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, f"{path}/metadata"):
         train_duration_lasso(spark, sf_dir)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
-def score_trips_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Reload the saved duration model and score every trip with complete features."""
+def score_trips_saved_model(spark: SparkSession, sf_dir: str, table: str = "scored_trips") -> DataFrame:
+    """Reload the saved duration model, score every trip with complete features, and save them as a table."""
     model = saved_lasso(spark, sf_dir)
     scored = model.transform(lasso_rows(spark, sf_dir)).select("trip_id", LABEL, "prediction")
-    path = job_path(spark, "tables", "scored_trips")
-    scored.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    save_table(scored, table, job_path(spark, "tables", table))
+    return spark.table(table)
 
 
 def predict_duration_column(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -317,18 +321,17 @@ REQUEST_SCHEMA_NUM = "struct<data: array<array<double>>>"
 REQUEST_SCHEMA_TEXT = "struct<data: array<array<string>>>"
 
 
-def score_requests(requests: DataFrame, intercept: float, weights: list[float], width: int = 5) -> DataFrame:
-    """Ordered predictions per request, or an error for the whole request.
+def parse_requests(requests: DataFrame, width: int = 5) -> DataFrame:
+    """``requests`` with two more columns: the rows of numbers in ``data``, and the ``error`` of a request that is not valid.
 
-    ``data`` is parsed twice: as numbers for scoring and as token text to check that every
-    value is a JSON number.  Each inner row's width is checked before it is scored;
-    prediction is a ``transform`` over the array, so order is kept without exploding.
+    The payload is parsed twice: as numbers for scoring and as token text to check that every
+    value is a JSON number.
     """
     num = F.from_json(F.col("payload"), REQUEST_SCHEMA_NUM).getField("data")
     txt = F.from_json(F.col("payload"), REQUEST_SCHEMA_TEXT).getField("data")
     # Within brackets, text after the object or a second object shows as an error or a second element.
     whole = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    p = requests.withColumns({"_num": num, "_txt": F.when(F.size(whole) == 1, txt)})
+    parsed = requests.withColumns({"_num": num, "_txt": F.when(F.size(whole) == 1, txt)})
     bad_width = F.exists("_txt", lambda r: F.coalesce(F.size(r), F.lit(-1)) != width)
     bad_value = F.exists("_txt", lambda r: F.exists(r, lambda v: v.isNull() | ~v.rlike(JSON_NUMBER)))
     bad_number = F.exists("_num", lambda r: F.exists(r, lambda v: v.isNull()))
@@ -339,17 +342,23 @@ def score_requests(requests: DataFrame, intercept: float, weights: list[float],
         .when(bad_width, F.lit(f"every inner row of 'data' must hold exactly {width} values"))
         .when(bad_value | bad_number, F.lit("'data' holds a value that is not a number"))
     )
+    return parsed.withColumn("error", error).withColumnRenamed("_num", "data").drop("_txt")
+
 
+def score_requests(requests: DataFrame, intercept: float, weights: list[float], width: int = 5) -> DataFrame:
+    """Ordered predictions per request, or an error for the whole request.
+
+    Prediction is a ``transform`` over the array, so order is kept without exploding.
+    """
     def predict(r: Column) -> Column:
         expr = F.lit(float(intercept))
         for i, w in enumerate(weights):
             expr = expr + F.lit(float(w)) * r.getItem(i)
         return expr
 
-    p = p.withColumn("error", error)
-    return p.select(
+    return parse_requests(requests, width).select(
         "request_id", "received_at",
-        F.when(F.col("error").isNull(), F.transform("_num", predict)).alias("predictions"),
+        F.when(F.col("error").isNull(), F.transform("data", predict)).alias("predictions"),
         "error",
     )
 
@@ -374,8 +383,11 @@ def score_request_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 # The 1% sample experiment: least squares, standardized ridge, cross-validated ridge.
 
 
-def train_duration_ridge(spark: SparkSession, sf_dir: str, fraction: float = 0.01, seed: int = SEED) -> DataFrame:
-    """OLS, standardized ridge and CV-chosen ridge on a forward-filled 1% sample."""
+def train_duration_ridge(
+    spark: SparkSession, sf_dir: str, fraction: float = 0.01, seed: int = SEED, models_path: str | None = None
+) -> DataFrame:
+    """OLS, standardized ridge and CV-chosen ridge on a forward-filled 1% sample, each saved in a folder of ``models_path``."""
+    models_path = models_path or model_dir(spark, "duration_ridge", sf_dir)
     trips = trips_once(load(spark, sf_dir, "bike_trips")).withColumn("gender", gender_number("gender"))
     sample = sample_fraction(trips.select("trip_id", LABEL, *REQUEST_FEATURES), "trip_id", seed, fraction)
     filled = forward_fill(sample, REQUEST_FEATURES, "trip_id").dropna(subset=[LABEL, *REQUEST_FEATURES])
@@ -404,7 +416,7 @@ def train_duration_ridge(spark: SparkSession, sf_dir: str, fraction: float = 0.0
         if fit is None:
             continue
         intercept, weights = fit_dict(REQUEST_FEATURES, fit)
-        save_model(linear_model(intercept, weights), f"{base}/models/{name}")
+        save_model(linear_model(intercept, weights), f"{models_path}/{name}")
         preds.append(F.struct(F.lit(name).alias("model"), L.linear_expr(intercept, weights).alias("prediction")))
     reports = {}
     if preds:

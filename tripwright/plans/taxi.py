@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -236,3 +238,22 @@ def prepare_tip_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     f = tip_feature_rows(spark, sf_dir)
     stats = fit_tip_preparation(f)
     return SQLTransformer(statement=tip_preparation_sql(stats)).transform(f)
+
+
+# ---------------------------------------------------------------------------------------
+# Features for tree models of trip distance.
+
+INDEXED_FEATURES = ["tipped", "fareAmount", "paymentType", "passengerCount", "tripTimeSecs"]
+
+
+def index_distance_features(spark: SparkSession, sf_dir: str, max_categories: int = 3, model_path: str | None = None) -> DataFrame:
+    """Trip distance and its features, where features with few distinct values become category indices from 0.
+
+    The fitted value maps are saved to ``model_path``, so later rows are indexed alike.
+    """
+    rows = tip_feature_rows(spark, sf_dir)
+    indexer = VectorIndexer(inputCol="raw", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep")
+    model_path = model_path or job_path(spark, "models", "distance_features")
+    Pipeline(stages=[VectorAssembler(inputCols=INDEXED_FEATURES, outputCol="raw"), indexer]).fit(rows).write().overwrite().save(model_path)
+    indexed = PipelineModel.load(model_path).transform(rows).withColumn("values", vector_to_array("indexed"))
+    return indexed.select("tripDistance", *[F.col("values")[i].alias(c) for i, c in enumerate(INDEXED_FEATURES)])

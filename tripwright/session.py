@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # One id per process: folders that jobs of this run share (such as a model saved by one
@@ -45,6 +46,17 @@ def job_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     return "/".join([shared_root(spark), "tripwright", RUN_ID, *parts, *leaf])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder of data files is there; any failure other than a missing path is raised."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (survives executor loss)."""
     shared_root(df.sparkSession)

@@ -81,26 +81,20 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def save_table(
-    df: DataFrame,
-    name: str,
-    path: str,
-    mode: str = "overwrite",
-    fmt: str = "parquet",
-    partition_by: list[str] | None = None,
-) -> str:
-    """Save ``df`` as a catalog table stored at ``path``.
+def save_table(df: DataFrame, name: str, path: str, mode: str = "overwrite", fmt: str = "parquet") -> str:
+    """Save ``df`` as a catalog table stored at ``path``, which must be a new location.
 
     ``mode="overwrite"`` replaces an earlier table of that name; ``"errorifexists"`` fails if
-    the table exists.  The location is explicit so tables never depend on a local warehouse.
+    the table exists.  All files are written before the name is switched to them, so a failed
+    write leaves the earlier table as it was.
     """
+    if mode == "errorifexists":
+        df.write.format(fmt).mode(mode).option("path", path).saveAsTable(name)
+        return name
     spark = df.sparkSession
-    if mode == "overwrite" and spark.catalog.tableExists(name):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.format(fmt).mode(mode).option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    df.write.format(fmt).save(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source=fmt)
     return name
 
 
