@@ -28,8 +28,9 @@ from tokenizers import Tokenizer
 from tripwright.session import cut_lineage, ship_package
 
 CACHED_WORDS, LONGEST_CACHED = 1_000_000, 60
+#: Texts whose words are held in memory together.
+TEXTS_AT_ONCE = 500
 READ_BYTES = 16 << 20
-BLANKS = str.maketrans("\n\r\t", "   ")
 
 
 class WordEncoder:
@@ -44,7 +45,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """Packed ids of whole texts, each with the end id; a null text is an empty one."""
-        split = [(t or "").translate(BLANKS).split(" ") for t in texts]
+        split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         new = list(set(chain.from_iterable(split)) - self.known.keys())
@@ -75,7 +76,8 @@ def encode(docs: DataFrame, tokenizer_file: str, end: int, id_col: str = "doc_id
 
     @F.pandas_udf("binary")
     def tokens(texts: pd.Series) -> pd.Series:
-        return pd.Series(encoder(name).encode(texts.tolist(), end), dtype=object)
+        parts = (texts.iloc[k : k + TEXTS_AT_ONCE].tolist() for k in range(0, len(texts), TEXTS_AT_ONCE))
+        return pd.Series([packed for part in parts for packed in encoder(name).encode(part, end)], dtype=object)
 
     return docs.select(F.col(id_col).alias("id"), tokens(F.col(text_col)).alias("tokens")), WordEncoder(tokenizer_file).dtype
 
