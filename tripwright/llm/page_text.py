@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tripwright.session import ship_package
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("head script style template noscript iframe object audio video canvas svg datalist select".split())
+UNSEEN = set("head title script style template noscript iframe object audio video canvas svg datalist select".split())
+#: What can stand in a head; anything else begins the body.
+IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = APART | set("address article aside body caption center dd details dialog div dt fieldset figcaption footer form header html legend li main menu nav section summary".split())
 CELLS, ROWS = {"td", "th"}, {"thead", "tbody", "tfoot"}
@@ -57,6 +59,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") and self.counts[tag]:
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close({"head"}, (), every=True)
         ends, walls = IMPLIED_ENDS.get(tag, ((), ()))
         if any(self.counts[t] for t in ends):
             self._close(ends, walls, every=True)
@@ -82,6 +86,8 @@ class TreeBuilder(HTMLParser):
             self._close({tag}, () if tag in CELLS or tag in ROWS or tag in ("table", "tr") else CELLS)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and BLANKS.sub("", data):
+            self._close({"head"}, (), every=True)
         if not self.unseen_from:
             self.open[-1].children.append(data)
         elif self.open[-1].tag == "style":
