@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tripwright.llm import decontamination, quality_classifier, quality_rules, sharding, simhash
 from tripwright.llm.components import connected_components
@@ -143,13 +144,24 @@ def test_quality_limits_adapt_to_their_source(spark, docs, no_docs):
     rows += [(200, "| ".join(prose(rng, 120).split(" ")), "en", "prose"), (201, "too short", "en", "prose")]
     made = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
     measured = quality_rules._measured(made, made["doc_id"])
-    judged = quality_rules.judge(measured, quality_rules.adaptive_limits(measured, min_docs=50)).collect()
+    judged = quality_rules.judge(measured, quality_rules.adaptive_limits(measured)).collect()
     assert {r["row"] for r in judged if not r["kept"]} == {200, 201}
     assert quality_rules.quality_verdicts(docs).count() == docs.count()
     assert quality_rules.quality_verdicts(no_docs).count() == quality_rules.keep_good_documents(no_docs).count() == 0
     assert quality_rules.keep_good_documents(docs).columns == docs.columns
 
 
+def test_a_source_is_judged_alike_at_any_size(spark):
+    # Made-up texts: in each language, one source is full of table marks and the other is prose.
+    rng = random.Random(9)
+    good = prose(rng, 60)
+    poor = good.replace(" ", "| ")
+    rows = [(lang, source, text) for lang, n in (("a", 60), ("b", 490), ("c", 510)) for source, text, k in (("prose", good, 2000), ("tables", poor, n)) for _ in range(k)]
+    made = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id bigint, lang string, source string, text string")
+    kept = quality_rules.quality_verdicts(made).join(made, "doc_id").groupBy("lang", "source").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()
+    assert len(kept) == 6 and {r["share"] for r in kept} == {1.0}
+
+
 def test_quality_classifier_on_unseen_documents(spark, no_docs, docs):
     rng = random.Random(2)
     junk = ["zxq", "buy", "$$$", "click", "free"]

@@ -1,9 +1,9 @@
 """Quality rules whose cutoffs adapt to each language and source.
 
 Every text is measured once.  Mergeable quantile sketches of the measures are kept for each
-language and source; where a source has few documents, its sketch is replaced by the merged
-one of its language, and a small language by that of the whole corpus.  A document fails when
-a measure lies far outside the middle half of its group.
+language and source.  The quartiles of a source are blended with those of its language, and
+these with those of the whole corpus, by weights that grow smoothly with the number of
+documents.  A document fails when a measure lies far outside the middle half of its group.
 """
 
 from __future__ import annotations
@@ -84,31 +84,39 @@ def _values(m: str) -> dict[str, Column]:
     return {name: divide(F.col(f"{m}.{a}").cast("double"), F.col(f"{m}.{b}")) for name, (divide, a, b, _) in RULES.items()}
 
 
-def adaptive_limits(measured: DataFrame, min_docs: int = 500, reach: float = 3.0) -> DataFrame:
+def adaptive_limits(measured: DataFrame, prior_docs: float = 10, reach: float = 3.0) -> DataFrame:
     """Lower and upper limits of each rule for every (lang, source) in ``measured``.
 
     ``measured`` has the columns lang, source and m (the measures).  Limits lie ``reach``
-    times the spread of the middle half beyond its ends.  Groups with fewer than ``min_docs``
-    documents that pass the base rules take the limits of their language, and languages with
-    fewer those of the corpus.  A null language or source is a group like any other.
+    times the spread of the middle half beyond its ends.  Only documents that pass the base
+    rules count.  The quartiles of a language weigh as much as ``prior_docs`` documents of a
+    source, and those of the corpus as much as so many of a language; no size switches from
+    one to the other.  A null language or source is a group like any other.
     """
     values = measured.select("lang", "source", *(F.when(~base_failed("m"), v).alias(k) for k, v in _values("m").items()))
     own = cut_lineage(values.groupBy("lang", "source").agg(F.count("letters_per_word").alias("docs"), *(F.kll_sketch_agg_double(k).alias(k) for k in RULES)))
     merged = [F.sum("docs").alias("docs"), *(F.kll_merge_agg_double(k).alias(k) for k in RULES)]
     by_lang, whole = own.groupBy("lang").agg(*merged), own.agg(*merged)
 
-    def limits(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
-        def of(rule: str, least: float) -> list[Column]:
-            low, high = (F.kll_sketch_get_quantile_double(rule, F.lit(q)) for q in (0.25, 0.75))
-            far = F.greatest(reach * (high - low), F.lit(least))
-            return [(low - far).alias(f"{rule}_min"), (high + far).alias(f"{rule}_max")]
+    def quartiles(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
+        ends = [F.kll_sketch_get_quantile_double(k, F.lit(q)).alias(f"{k}_{end}") for k in RULES for end, q in (("low", 0.25), ("high", 0.75))]
+        return sketches.select(*keys, F.when(F.col("docs") > 0, F.struct(F.col("docs"), *ends)).alias(name))
 
-        known = F.struct(*(c for rule, (*_, least) in RULES.items() for c in of(rule, least)))
-        return sketches.select(*keys, F.when(F.col("docs") >= (min_docs if keys else 1), known).alias(name))
+    def blended(end: str) -> Column:
+        value = F.col(f"corpus_wide.{end}")
+        for name in ("lang_wide", "own"):
+            weight = F.col(f"{name}.docs") / (F.col(f"{name}.docs") + prior_docs)
+            value = F.coalesce(weight * F.col(f"{name}.{end}") + (1 - weight) * value, value)
+        return value
 
-    a, b, c = limits(own, ["lang", "source"], "own"), limits(by_lang, ["lang"], "lang_wide"), limits(whole, [], "corpus_wide")
+    def limits(rule: str, least: float) -> list[Column]:
+        low, high = blended(f"{rule}_low"), blended(f"{rule}_high")
+        far = F.greatest(reach * (high - low), F.lit(least))
+        return [(low - far).alias(f"{rule}_min"), (high + far).alias(f"{rule}_max")]
+
+    a, b, c = quartiles(own, ["lang", "source"], "own"), quartiles(by_lang, ["lang"], "lang_wide"), quartiles(whole, [], "corpus_wide")
     joined = a.join(b.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")), "left").join(F.broadcast(c), how="left")
-    return joined.select("lang", "source", F.coalesce("own", "lang_wide", "corpus_wide").alias("limits"))
+    return joined.select("lang", "source", F.struct(*(c for rule, (*_, least) in RULES.items() for c in limits(rule, least))).alias("limits"))
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
