@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tripwright.session import ship_package
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("head title script style template noscript iframe object audio video canvas svg datalist select".split())
+UNSEEN = set("head title script style template noscript iframe object audio video canvas datalist".split())
+#: Within an svg, text shows only inside the first and never inside the second.
+SVG_TEXT, SVG_UNSEEN = {"text", "foreignobject"}, set("clippath defs desc marker mask metadata pattern symbol".split())
 #: What can stand in a head; anything else begins the body.
 IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
@@ -31,7 +33,7 @@ IMPLIED_ENDS = (
     | {tag: (CELLS | {"caption"}, {"table"}) for tag in CELLS}
     | {"tr": (CELLS | {"tr", "caption"}, {"table"})}
     | {tag: (CELLS | ROWS | {"tr", "caption"}, {"table"}) for tag in ROWS}
-    | {"body": ({"head"}, set())}
+    | {"body": ({"head"}, set()), "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"})}
 )
 BLANKS = re.compile("[ \t\n\r\f]+")
 NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
@@ -41,10 +43,10 @@ WIDEST_PADDED, DEEPEST_INDENT = 40, 20
 
 
 class Element:
-    __slots__ = ("tag", "children", "start")
+    __slots__ = ("tag", "children", "start", "given")
 
-    def __init__(self, tag: str, start: int = 1):
-        self.tag, self.start, self.children = tag, start, []
+    def __init__(self, tag: str, start: int = 1, given: dict[str, str | None] | None = None):
+        self.tag, self.start, self.given, self.children = tag, start, given or {}, []
 
 
 class TreeBuilder(HTMLParser):
@@ -70,12 +72,14 @@ class TreeBuilder(HTMLParser):
             return
         given = dict(attrs)
         start = given.get("start") or ""
-        element = Element(tag, int(start) if start.isascii() and start.isdigit() and len(start) < 10 else 1)
+        element = Element(tag, int(start) if start.isascii() and start.isdigit() and len(start) < 10 else 1, given)
         self.open.append(element)
         self.counts[tag] += 1
         if not self.unseen_from:
-            if tag in UNSEEN or self._hidden(tag, given):
+            if tag in UNSEEN or (self.counts["svg"] and tag in SVG_UNSEEN) or self._hidden(tag, given):
                 self.unseen_from = len(self.open)
+            elif tag == "select" or (tag == "text" and self.counts["svg"]):  # stands apart from its neighbours
+                self.open[-2].children += [" ", element, " "]
             else:
                 self.open[-2].children.append(element)
 
@@ -89,13 +93,18 @@ class TreeBuilder(HTMLParser):
         if self.open[-1].tag == "head" and BLANKS.sub("", data):
             self._close({"head"}, (), every=True)
         if not self.unseen_from:
-            self.open[-1].children.append(data)
+            if not self.counts["svg"] or any(self.counts[t] for t in SVG_TEXT):
+                self.open[-1].children.append(data)
         elif self.open[-1].tag == "style":
             for names, rule in CSS_RULE.findall(NESTED_CSS.sub("", data)):
                 if NOT_SHOWN.search(rule):
                     self.unseen_names.update(n.strip().lower() for n in names.split(","))
 
     def _hidden(self, tag: str, given: dict[str, str | None]) -> bool:
+        if tag in ("option", "optgroup"):  # a closed list shows its choice even if that is hidden in the open one
+            return False
+        if self.counts["svg"] and (given.get("display") == "none" or given.get("visibility") in ("hidden", "collapse")):
+            return True
         if "hidden" in given or (tag == "dialog" and "open" not in given) or NOT_SHOWN.search(given.get("style") or ""):
             return True
         if not self.unseen_names:
@@ -159,6 +168,28 @@ def aligned(rows: list[list[str]]) -> list[str]:
     return [" | ".join(cell.ljust(widths[k]) for k, cell in enumerate(row)).rstrip(" ") for row in rows]
 
 
+def shown_options(select: Element) -> list[Element | str]:
+    """What a list shows: its chosen or else first enabled option, or all options if it is an open one."""
+    rows = select.given.get("size") or ""
+    opened = "multiple" in select.given or (rows.isascii() and rows.isdigit() and rows.strip("0") not in ("", "1"))
+    found, steps = [], [(child, False) for child in reversed(select.children)]
+    while steps:
+        node, disabled = steps.pop()
+        if isinstance(node, str):
+            continue
+        disabled = disabled or "disabled" in node.given
+        if node.tag == "option" or (opened and node.tag == "optgroup" and node.given.get("label")):
+            found.append((node, disabled))
+        if node.tag != "option":
+            steps += [(child, disabled) for child in reversed(node.children)]
+    if opened:
+        shown = [node for node, _ in found if "hidden" not in node.given]
+    else:
+        shown = [node for node, _ in found if "selected" in node.given][-1:] or [node for node, disabled in found if not disabled][:1]
+    texts = [[node.given["label"]] if node.given.get("label") else node.children for node in shown]
+    return [part for text in texts for part in (*text, *([Element("br")] if opened else []))]
+
+
 def layout(root: Element) -> str:
     """The text of a tree, walked without recursion so that any depth will do."""
     out, outer, tables, lists, pre = Lines(), [], [], [], 0
@@ -183,7 +214,7 @@ def layout(root: Element) -> str:
             out.end(2 if tag in APART and not (tag in ("ul", "ol") and len(lists) > (not entering)) else 1)
         if entering:
             steps.append((False, node))
-            steps += [(True, child) for child in reversed(node.children)]
+            steps += [(True, child) for child in reversed(shown_options(node) if tag == "select" else node.children)]
             if tag in ("ul", "ol", "menu"):
                 lists.append([tag, node.start])
             elif tag == "li":
