@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,6 +41,9 @@ NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)
 NESTED_CSS = re.compile(r"/\*.*?\*/|@[^{};]*\{(?:[^{}]*\{[^{}]*\})*[^{}]*\}", re.S)
 CSS_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
 WIDEST_PADDED, DEEPEST_INDENT = 40, 20
+#: Wrapped rows take at most so many characters for each one of their text.
+MOST_PADDING = 50
+WRAPPED = re.compile(rf"(?! )(?:.{{1,{WIDEST_PADDED}}}(?= |$)|.{{{WIDEST_PADDED}}})")
 
 
 class Element:
@@ -160,12 +164,23 @@ class Lines:
 
 
 def aligned(rows: list[list[str]]) -> list[str]:
-    """Rows of cells as lines whose columns line up; a cell wider than ``WIDEST_PADDED`` shifts the rest of its row."""
+    """Rows of cells as lines whose columns line up; a cell wider than ``WIDEST_PADDED`` goes on below, in its column.
+
+    The last cell of a row pushes nothing aside and stays in one line.  So do all cells of a
+    row that would otherwise be mostly padding, such as a huge cell among hundreds of columns.
+    """
+    wrapped = [[WRAPPED.findall(cell) if len(cell) > WIDEST_PADDED and k < len(row) else [cell] for k, cell in enumerate(row, 1)] for row in rows]
     widths = Counter()
-    for row in rows:
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], min(len(cell), WIDEST_PADDED))
-    return [" | ".join(cell.ljust(widths[k]) for k, cell in enumerate(row)).rstrip(" ") for row in rows]
+    for row in wrapped:
+        for k, parts in enumerate(row):
+            widths[k] = max(widths[k], min(max(map(len, parts)), WIDEST_PADDED))
+    full, lines = sum(widths.values()), []
+    for row, cells in zip(rows, wrapped):
+        if max(map(len, cells)) * full > MOST_PADDING * sum(map(len, row)):
+            cells = [[cell] for cell in row]
+        for line in zip_longest(*cells, fillvalue=""):
+            lines.append(" | ".join(part.ljust(widths[k]) for k, part in enumerate(line)).rstrip(" "))
+    return lines
 
 
 def shown_options(select: Element) -> list[Element | str]:
