@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def open_store(location: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a location that Spark reads, for tasks that write files of their own."""
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1) if location.startswith("s3a://") else location)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (survives executor loss)."""
     shared_root(df.sparkSession)
