@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import chat_format, decontamination, page_text, pieces, quality_classifier, quality_rules, sharding, simhash, token_files, url_filters
+from tripwright.llm import chat_format, decontamination, page_text, pieces, quality_classifier, quality_rules, sharding, simhash, token_files, token_pairs, url_filters
 from tripwright.session import job_path, load
 
 #: Addresses that are allowed or blocked whatever their pages hold.
@@ -115,6 +115,12 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, target).select(F.col("id").alias("doc_id"), "start", n_tokens, F.crc32("tokens").alias("ids_crc32"))
 
 
+def document_token_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the byte-level and SentencePiece tokens of every document, and weigh the pairs by their counts in all."""
+    aligned = token_pairs.align_documents(load(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return aligned.select("doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every web page."""
     return page_text.extract_texts(load(spark, folder, "pages").select("page_id", "url", "html"))
