@@ -17,7 +17,19 @@ def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_forward_fill_across_buckets(spark, sf_dir, small_buckets):
+def test_buckets_are_cut_in_levels(spark, small_buckets, monkeypatch):
+    monkeypatch.setattr(ordered, "FANOUT", 4)
+    # made-up order with gaps, and rows without a place in it
+    rows = [(k * k,) for k in range(30_000)] + [(None,)] * 10
+    found = ordered.with_range_bucket(spark.createDataFrame(rows, "at bigint"), "at").toPandas().sort_values("at", na_position="first")
+    assert found["_bucket"].is_monotonic_increasing
+    sizes = found.groupby("_bucket").size()
+    assert len(sizes) >= 60 and sizes.max() < 2 * 500
+
+
+@pytest.mark.parametrize("fanout", [3, 100])
+def test_forward_fill_across_buckets(spark, sf_dir, small_buckets, monkeypatch, fanout):
+    monkeypatch.setattr(ordered, "FANOUT", fanout)
     trips = spark.read.parquet(f"{sf_dir}/bike_trips.parquet").dropDuplicates(["trip_id"])
     cols = ["usertype", "birth_year"]
     got = ordered.forward_fill(trips.select("trip_id", *cols), cols, "trip_id")

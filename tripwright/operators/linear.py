@@ -1,10 +1,11 @@
 """Linear least-squares models from sufficient statistics.
 
-A linear model's fit and its squared error depend on the data only through the sums of
-products of label and features (the Gram matrix).  Spark computes those sums in one
-aggregation with partial aggregation on every task; the driver then solves a system whose
-size is the number of features, never the number of rows.  Per-group Gram matrices (for
-cross-validation folds) come from the same single pass.
+A linear model's fit and its squared error depend on the data only through means and centred
+products of label and features.  Spark computes those in one aggregation with partial
+aggregation on every task; the driver then solves a system whose size is the number of
+features, never the number of rows.  Statistics per group (for cross-validation folds) come
+from the same single pass.  Products are centred while they are summed, so features that
+vary little around a large value, such as times within an hour, keep their digits.
 """
 
 from __future__ import annotations
@@ -17,37 +18,40 @@ from pyspark.sql import functions as F
 
 # Relative size below which a singular value of the centred design counts as zero.
 RANK_TOL = 1e-10
+# Relative deviation from its mean below which a feature counts as constant.
+ROUNDING = 1e-12
 
 
 class Gram:
-    """Row count and sums of y, x, y*y, x*y and x*x' for one group of rows."""
+    """Row count, means, and sums of centred products of one group of rows, the label in the last place."""
 
-    def __init__(self, n: float, sy: float, sx: np.ndarray, syy: float, sxy: np.ndarray, sxx: np.ndarray):
-        self.n, self.sy, self.sx, self.syy, self.sxy, self.sxx = n, sy, sx, syy, sxy, sxx
+    def __init__(self, n: float, mean: np.ndarray, scatter: np.ndarray):
+        self.n, self.mean, self.scatter = n, mean, scatter
 
     def __add__(self, other: "Gram") -> "Gram":
-        return Gram(self.n + other.n, self.sy + other.sy, self.sx + other.sx, self.syy + other.syy,
-                    self.sxy + other.sxy, self.sxx + other.sxx)
+        return self._combined(other, 1.0)
 
     def __sub__(self, other: "Gram") -> "Gram":
-        return Gram(self.n - other.n, self.sy - other.sy, self.sx - other.sx, self.syy - other.syy,
-                    self.sxy - other.sxy, self.sxx - other.sxx)
+        return self._combined(other, -1.0)
+
+    def _combined(self, other: "Gram", sign: float) -> "Gram":
+        n = self.n + sign * other.n
+        if n <= 0 or not other.n or not self.n:
+            return Gram(max(n, 0.0), other.mean if other.n and not self.n else self.mean, self.scatter + sign * other.scatter)
+        gap = other.mean - self.mean
+        return Gram(n, self.mean + sign * gap * other.n / n, self.scatter + sign * other.scatter + sign * np.outer(gap, gap) * self.n * other.n / n)
 
     @property
     def mean_x(self) -> np.ndarray:
-        return self.sx / self.n
+        return self.mean[:-1]
 
     @property
     def mean_y(self) -> float:
-        return self.sy / self.n
+        return float(self.mean[-1])
 
     def centred(self) -> tuple[np.ndarray, np.ndarray, float]:
-        """Centred cross products: Sxx - n mx mx', Sxy - n mx my, Syy - n my^2."""
-        mx, my = self.mean_x, self.mean_y
-        cxx = self.sxx - self.n * np.outer(mx, mx)
-        cxy = self.sxy - self.n * mx * my
-        cyy = self.syy - self.n * my * my
-        return cxx, cxy, cyy
+        """Sums of centred products: features by features, features by label, and of the label."""
+        return self.scatter[:-1, :-1].copy(), self.scatter[:-1, -1].copy(), float(self.scatter[-1, -1])
 
     def var_y(self) -> float:
         """Population variance of the label."""
@@ -55,32 +59,25 @@ class Gram:
 
     def sse(self, intercept: float, w: np.ndarray) -> float:
         """Sum of squared residuals of ``y - intercept - x.w`` over the group."""
-        q = (self.syy - 2 * intercept * self.sy - 2 * float(w @ self.sxy) + self.n * intercept * intercept
-             + 2 * intercept * float(w @ self.sx) + float(w @ self.sxx @ w))
-        return max(q, 0.0)
+        to_residual = np.append(-w, 1.0)
+        return max(float(to_residual @ self.scatter @ to_residual), 0.0) + self.n * float(to_residual @ self.mean - intercept) ** 2
 
     def mse(self, intercept: float, w: np.ndarray) -> float:
         return self.sse(intercept, w) / self.n if self.n else float("nan")
 
 
 def _gram_aggs(label: Column, feats: Sequence[Column]) -> list[Column]:
-    k = len(feats)
-    aggs = [F.count(F.lit(1)).cast("double").alias("n"), F.sum(label).alias("sy"), F.sum(label * label).alias("syy")]
-    for i in range(k):
-        aggs += [F.sum(feats[i]).alias(f"sx{i}"), F.sum(feats[i] * label).alias(f"sxy{i}")]
-        for j in range(i, k):
-            aggs.append(F.sum(feats[i] * feats[j]).alias(f"sxx{i}_{j}"))
-    return aggs
+    columns = [*feats, label]
+    aggs = [F.count(F.lit(1)).cast("double").alias("n"), *[F.avg(c).alias(f"mean{i}") for i, c in enumerate(columns)]]
+    return aggs + [F.covar_pop(a, columns[j]).alias(f"cov{i}_{j}") for i, a in enumerate(columns) for j in range(i, len(columns))]
 
 
 def _to_gram(row, k: int) -> Gram:
-    sxx = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            sxx[i, j] = sxx[j, i] = row[f"sxx{i}_{j}"] or 0.0
-    return Gram(float(row["n"] or 0.0), float(row["sy"] or 0.0),
-                np.array([row[f"sx{i}"] or 0.0 for i in range(k)], dtype=float), float(row["syy"] or 0.0),
-                np.array([row[f"sxy{i}"] or 0.0 for i in range(k)], dtype=float), sxx)
+    scatter = np.zeros((k + 1, k + 1))
+    for i in range(k + 1):
+        for j in range(i, k + 1):
+            scatter[i, j] = scatter[j, i] = (row[f"cov{i}_{j}"] or 0.0) * row["n"]
+    return Gram(float(row["n"] or 0.0), np.array([row[f"mean{i}"] or 0.0 for i in range(k + 1)], dtype=float), scatter)
 
 
 def gram(df: DataFrame, label: str, features: Sequence[str]) -> Gram:
@@ -109,8 +106,8 @@ def solve_ridge(g: Gram, penalty: np.ndarray | float = 0.0) -> tuple[float, np.n
     cxx, cxy, _ = g.centred()
     k = len(cxy)
     pen = np.broadcast_to(np.asarray(penalty, dtype=float), (k,))
-    # What centring leaves of a constant feature is rounding error of its raw sum of squares.
-    constant = np.diag(cxx) <= RANK_TOL * np.diag(g.sxx)
+    # What folds leave of a constant feature when they are taken apart is rounding error of its mean.
+    constant = np.diag(cxx) <= g.n * (ROUNDING * g.mean_x) ** 2
     cxx[constant], cxx[:, constant] = 0.0, 0.0
     cxy = np.where(constant, 0.0, cxy)
     a = cxx + np.diag(pen)
@@ -126,22 +123,24 @@ def solve_ridge(g: Gram, penalty: np.ndarray | float = 0.0) -> tuple[float, np.n
     return intercept, w
 
 
-def solve_lasso(g: Gram, l1: np.ndarray, max_sweeps: int = 100_000, tol: float = 1e-13) -> tuple[float, np.ndarray]:
+def solve_lasso(g: Gram, l1: np.ndarray, max_sweeps: int = 100_000, tol: float = 1e-13, start: np.ndarray | None = None) -> tuple[float, np.ndarray]:
     """Minimise (1/2n) SSE + sum_j l1_j |w_j| with an unpenalised intercept.
 
     Cyclic coordinate descent on the centred Gram matrix, run until no weight moves by more
-    than ``tol`` relative to its scale; exact zeros come from the soft threshold.
+    than ``tol`` relative to its scale; exact zeros come from the soft threshold.  It begins at
+    the weights ``start``, such as those of a similar penalty, or at zero.
     """
     cxx, cxy, _ = g.centred()
     n = g.n
     a = cxx / n
     b = cxy / n
     k = len(b)
-    w = np.zeros(k)
+    varies = np.diag(a) > (ROUNDING * g.mean_x) ** 2
+    w = np.zeros(k) if start is None else np.where(varies, start, 0.0)
     for _ in range(max_sweeps):
         biggest = 0.0
         for j in range(k):
-            if a[j, j] <= 0:
+            if not varies[j]:
                 continue
             rho = b[j] - float(a[j] @ w) + a[j, j] * w[j]
             new = np.sign(rho) * max(abs(rho) - l1[j], 0.0) / a[j, j]
@@ -163,11 +162,6 @@ def sample_std(g: Gram) -> tuple[float, np.ndarray]:
     return float(np.sqrt(max(cyy, 0.0) / d)), np.sqrt(np.maximum(np.diag(cxx), 0.0) / d)
 
 
-def population_std(g: Gram) -> np.ndarray:
-    cxx, _, _ = g.centred()
-    return np.sqrt(np.maximum(np.diag(cxx), 0.0) / g.n)
-
-
 def linear_expr(intercept: float, weights: Mapping[str, float], cast: str = "double") -> Column:
     """``intercept + sum(weight * feature)`` as a column expression (NULL if any feature is NULL)."""
     expr = F.lit(float(intercept))
@@ -187,10 +181,3 @@ def coefficient_rows(features: Sequence[str], fit: tuple[float, np.ndarray] | No
 
 def coefficients_frame(spark, features: Sequence[str], fit) -> DataFrame:
     return spark.createDataFrame(coefficient_rows(features, fit), "term string, coefficient double")
-
-
-def read_coefficients(df: DataFrame) -> tuple[float, dict]:
-    """Intercept and weights back from a (term, coefficient) table."""
-    rows = {r["term"]: r["coefficient"] for r in df.collect()}
-    intercept = rows.pop("intercept")
-    return intercept, rows

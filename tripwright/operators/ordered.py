@@ -1,9 +1,10 @@
 """Computations over a total order, without funnelling the table through one task.
 
 A window with no partition key sends every row to a single task.  Instead the order column
-is cut into range buckets at approximate quantiles (a bounded list of split points reaches
-the driver), windows run inside each bucket, and a small per-bucket table carries values
-or totals across bucket boundaries.  Hot groups therefore spread over many buckets.
+is cut into range buckets at approximate quantiles, windows run inside each bucket, and a
+small per-bucket table carries values or totals across bucket boundaries.  Hot groups
+therefore spread over many buckets.  Buckets are cut in levels, each into at most ``FANOUT``
+parts, so no sketch grows with the table and no split points pass through the driver program.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,24 +19,26 @@ from tripwright.operators.prepare import broadcast_if_small
 
 # Rows per range bucket.
 BUCKET_ROWS = 1_000_000
+# Parts into which one level cuts a bucket.
+FANOUT = 100
 
 
 def with_range_bucket(df: DataFrame, order_col: str, bucket_col: str = "_bucket", rows: int | None = None) -> DataFrame:
-    """Add a bucket number that never decreases with ``order_col``."""
-    n = df.count() if rows is None else rows
-    k = max(1, math.ceil(n / BUCKET_ROWS))
-    if k == 1:
-        return df.withColumn(bucket_col, F.lit(0))
-    probs = [i / k for i in range(1, k)]
-    dbl = "_order_dbl"
-    tmp = df.withColumn(dbl, F.col(order_col).cast("double"))
-    qs = tmp.approxQuantile(dbl, probs, 1.0 / (4 * k))
-    splits = sorted({q for q in qs if q is not None and not math.isnan(q)})
-    splits = [-math.inf, *splits, math.inf]
-    if len(splits) < 3:
-        return df.withColumn(bucket_col, F.lit(0))
-    b = Bucketizer(splits=splits, inputCol=dbl, outputCol=bucket_col, handleInvalid="keep")
-    return b.transform(tmp).withColumn(bucket_col, F.col(bucket_col).cast("int")).drop(dbl)
+    """Add a bucket number that never decreases with ``order_col``, NULLs first.
+
+    Each level sketches the quantiles of every bucket so far and cuts it there, until a
+    bucket has about ``BUCKET_ROWS`` rows.
+    """
+    wanted = math.ceil((df.count() if rows is None else rows) / BUCKET_ROWS)
+    value, out = F.col(order_col).cast("double"), df.withColumn(bucket_col, F.lit(0).cast("bigint"))
+    while wanted > 1:
+        k = min(wanted, FANOUT)
+        quantiles = F.percentile_approx(value, F.array(*[F.lit(i / k) for i in range(1, k)]), F.lit(4 * k))
+        splits = out.groupBy(bucket_col).agg(quantiles.alias("_splits"))
+        part = F.size(F.filter(F.coalesce("_splits", F.array()), lambda split: F.coalesce(split < value, F.lit(False))))
+        out = out.join(broadcast_if_small(splits), bucket_col).withColumn(bucket_col, F.col(bucket_col) * k + part).drop("_splits")
+        wanted = math.ceil(wanted / k)
+    return out
 
 
 def forward_fill(
