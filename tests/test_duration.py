@@ -1,13 +1,19 @@
 import json
 
 import numpy as np
+import pytest
 from conftest import duck
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from tripwright.functions.scalar import key_uniform
 from tripwright.operators import linear as L
+from tripwright.operators.python_models import save_python_model
+from tripwright.operators.sampling import assign_folds
 from tripwright.plans import duration as D
-from tripwright.plans.trips import CLEAN_TRIPS_SQL
+from tripwright.plans.trips import CLEAN_TRIPS_SQL, cleaned_trips
 
 
 def _xy(sf_dir, features):
@@ -35,18 +41,74 @@ def test_ridge_matches_closed_form(spark, sf_dir):
         assert abs(got[c] - v) <= 1e-6 * max(1, abs(v))
 
 
-def test_lasso_optimality(spark, sf_dir):
-    from tripwright.operators import linear as L
-    rows = D.lasso_rows(spark, sf_dir)
-    g = L.gram(rows, "trip_duration", D.LASSO_FEATURES)
-    l1 = D.lasso_penalty(g, 1.0)
-    b0, w = L.solve_lasso(g, l1)
-    best = L.lasso_objective(g, b0, w, l1)
-    rng = np.random.default_rng(0)
-    for _ in range(50):
-        w2 = w + rng.normal(scale=1e-3, size=len(w)) * (np.sqrt(np.diag(g.centred()[0]) / g.n) ** -1)
-        b2 = g.mean_y - float(g.mean_x @ w2)
-        assert L.lasso_objective(g, b2, w2, l1) >= best * (1 - 1e-12)
+def assert_lasso_optimum(x, y, intercept, w, lam):
+    """Each weight's gradient is balanced by its penalty, or within it at a weight of 0."""
+    y = np.asarray(y)
+    l1 = lam * y.std(ddof=1) * x.std(axis=0, ddof=1)
+    slope = ((y - intercept - x @ w)[:, None] * (x - x.mean(axis=0))).mean(axis=0)
+    assert np.all(np.abs(slope) <= l1 * (1 + 1e-6) + 1e-9)
+    assert np.allclose(slope[w != 0], (np.sign(w) * l1)[w != 0], rtol=1e-6)
+
+
+@pytest.mark.parametrize("lam", [1.0, 0.01, 0.001])
+def test_lasso_optimality(spark, sf_dir, lam):
+    data = D.lasso_rows(spark, sf_dir).select("trip_duration", *D.LASSO_FEATURES).toPandas().astype(float)
+    intercept, w = D.lasso_fit(spark, sf_dir, lam)
+    assert_lasso_optimum(data[D.LASSO_FEATURES].values, data["trip_duration"], intercept, w, lam)
+    assert (w != 0).any() == (lam < 1)
+
+
+def test_features_are_selected_on_held_out_trips(spark, sf_dir, tmp_path):
+    out = D.select_duration_features(spark, sf_dir, model_path=f"file://{tmp_path}/model")
+    rows, features = D.selection_rows(spark, sf_dir)
+    data = rows.withColumn("held_out", key_uniform("trip_id", D.SEED) < 0.25).toPandas()
+    sides = {held_out: (part[features].astype(float).values, part["trip_duration"].astype(float)) for held_out, part in data.groupby("held_out")}
+    found = {lam: {r["term"]: r for r in out.collect() if r["lambda"] == lam} for lam in (0.001, 0.01, 0.1, 1.0)}
+    for lam, terms in found.items():
+        b, w = terms["intercept"]["coefficient"], np.array([terms[c]["coefficient"] for c in features])
+        assert_lasso_optimum(*sides[False], b, w, lam)
+        x, y = sides[True]
+        assert terms["Year"]["coefficient"] == 0 and abs(terms["Year"]["holdout_rmse"] - ((y - b - x @ w) ** 2).mean() ** 0.5) < 1e-6
+    best = min(found, key=lambda lam: (found[lam]["Year"]["holdout_rmse"], -lam))
+    assert {lam for lam, terms in found.items() if terms["intercept"]["is_best"]} == {best} and best < 1
+    assert D.score_saved(f"file://{tmp_path}/model", rows).where("prediction IS NULL").count() == 0
+
+
+def test_trees_are_compared_over_folds(spark, sf_dir, tmp_path):
+    out = {(r["depth"], r["fold"]): r for r in D.tune_duration_tree(spark, sf_dir, (2, 6), k=3, model_path=f"file://{tmp_path}/model").collect()}
+    rows, features = D.selection_rows(spark, sf_dir)
+    n = rows.count()
+    assert len(out) == 6
+    for fold in range(3):
+        small, large = out[2, fold], out[6, fold]
+        assert small["train_rows"] == large["train_rows"] == n - large["test_rows"] and large["train_mse"] <= small["train_mse"]
+    assert sum(out[2, fold]["test_rows"] for fold in range(3)) == n and {d for d, f in out if out[d, f]["is_best"]} == {6}
+    folds = VectorAssembler(inputCols=features, outputCol="features").transform(assign_folds(rows, "trip_id", D.SEED, 3))
+    model = DecisionTreeRegressor(labelCol="trip_duration", maxDepth=2, seed=D.SEED).fit(folds.where("fold <> 1"))
+    test = model.transform(folds.where("fold = 1")).select("trip_duration", "prediction").toPandas()
+    mse = ((test["trip_duration"] - test["prediction"]) ** 2).mean()
+    assert abs(out[2, 1]["test_mse"] / mse - 1) < 0.02 and abs(out[2, 1]["test_r2"] - 1 + mse / test["trip_duration"].var(ddof=0)) < 0.02
+    assert PipelineModel.load(f"file://{tmp_path}/model").stages[-1].depth == 6
+
+
+def test_any_python_model_scores_trips(spark, sf_dir, tmp_path):
+    class Steps:  # made up for the test: not linear, and silent about short trips
+        def __init__(self):
+            self.limit = 1.5
+
+        def predict(self, rows):
+            return [None if r[0] < self.limit else float("nan") if r[1] > 1990 else r[0] ** 2 + r[1] % 7 for r in rows]
+
+    path = save_python_model(Steps(), f"file://{tmp_path}/new/model.pickle")
+    features = ["distance_bwn_stations", "birth_year"]
+    out = {r["trip_id"]: r["prediction"] for r in D.score_trips_python_model(spark, sf_dir, path, features).collect()}
+    trips = cleaned_trips(spark, sf_dir).select("trip_id", *features).collect()
+    assert len(out) == len(trips) and None in out.values()
+    for t in trips:
+        want, = Steps().predict([[float(t[c]) for c in features]])
+        assert out[t["trip_id"]] == (None if want != want else want)
+    linear = D.score_trips_python_model(spark, sf_dir).join(D.ols_scored(spark, sf_dir).select("trip_id", F.col("prediction").alias("p")), "trip_id")
+    assert linear.where(F.abs(F.col("prediction") - F.col("p")) < 1e-6).count() == len(trips)
 
 
 def test_cross_validation_and_grid(spark, sf_dir):
@@ -54,8 +116,15 @@ def test_cross_validation_and_grid(spark, sf_dir):
     n = D.ols_rows(spark, sf_dir).count()
     assert sum(r["test_rows"] for r in cv) == n
     assert all(r["train_rows"] + r["test_rows"] == n and 0 <= r["train_r2"] <= 1 for r in cv)
-    gs = D.grid_search_ridge(spark, sf_dir).collect()
-    assert len(gs) == 4 and sum(r["is_best"] for r in gs) == 1
+    data = assign_folds(D.ols_rows(spark, sf_dir), "trip_id", D.SEED, 3).toPandas().astype(float)
+    train, test = data[data["fold"] != 1], data[data["fold"] == 1]
+    beta = np.linalg.lstsq(np.column_stack([np.ones(len(train)), train[D.OLS_FEATURES]]), train["trip_duration"], rcond=None)[0]
+    mse = ((test["trip_duration"] - beta[0] - test[D.OLS_FEATURES] @ beta[1:]) ** 2).mean()
+    row = next(r for r in cv if r["fold"] == 1)
+    assert abs(row["test_mse"] / mse - 1) < 1e-9 and abs(row["test_r2"] - 1 + mse / test["trip_duration"].var(ddof=0)) < 1e-9
+    gs = {r["alpha"]: r for r in D.grid_search_ridge(spark, sf_dir, k=3).collect()}
+    assert len(gs) == 4 and [r["alpha"] for r in gs.values() if r["is_best"]] == [min(gs, key=lambda a: (gs[a]["mean_test_mse"], a))]
+    assert abs(gs[0.001]["mean_test_mse"] / np.mean([r["test_mse"] for r in cv]) - 1) < 1e-6
 
 
 def test_fit_metrics(spark, sf_dir):
@@ -89,6 +158,9 @@ def test_lasso_experiment_and_reload(spark, sf_dir):
     assert diff.count() == 0 and scored.groupBy("trip_id").count().where("count > 1").count() == 0
     col = D.predict_duration_column(spark, sf_dir)
     assert col.count() == D.trips_once(spark.read.parquet(f"{sf_dir}/bike_trips.parquet")).count()
+    intercept, w = D.lasso_fit(spark, sf_dir)
+    direct = {r["trip_id"]: intercept + sum(a * r[c] for a, c in zip(w, D.LASSO_FEATURES)) for r in D.lasso_rows(spark, sf_dir).collect()}
+    assert {r["trip_id"]: round(r["prediction"], 6) for r in col.collect() if r["prediction"] is not None} == {t: round(p, 6) for t, p in direct.items()}
 
 
 def test_score_requests_brute_force(spark, sf_dir):
@@ -141,6 +213,8 @@ def test_least_squares_with_constant_features_or_no_rows(spark):
     for constant in ("c", "d"):
         assert L.solve_ridge(L.gram(rows, "y", ["x", constant])) is None
     assert L.solve_ridge(L.gram(rows.where("id < 0"), "y", ["x"])) is None
+    seconds = rows.withColumn("t", F.lit(1.56e9) + F.col("x"))
+    assert abs(L.solve_ridge(L.gram(seconds, "y", ["t"]))[1][0] - 2) < 1e-9
     intercept, weights = L.solve_ridge(L.gram(rows, "y", ["x"]))
     assert abs(intercept - 1) < 1e-6 and abs(weights[0] - 2) < 1e-9
 

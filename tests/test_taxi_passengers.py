@@ -117,3 +117,7 @@ def test_one_month_is_written_by_several_tasks(spark, tmp_path):
 
 def test_credit_numeric_profile(spark, sf_dir):
     assert_same(Q.credit_numeric_profile(spark, sf_dir), Q.CREDIT_NUMERIC_PROFILE_SQL, sf_dir)
+
+
+def test_survival_features(spark, sf_dir):
+    assert_same(Q.prepare_survival_features(spark, sf_dir), Q.PREPARE_SURVIVAL_FEATURES_SQL, sf_dir)

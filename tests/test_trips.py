@@ -116,3 +116,9 @@ def test_dummies_refuses_collisions(spark):
         dummies(df, "k")
     out = dummies(df, "k", ["a"]).collect()
     assert [r["a"] for r in out] == [1, 0, 0]
+
+
+def test_latest_trips(spark, sf_dir):
+    assert_same(T.latest_trips(spark, sf_dir), T.LATEST_TRIPS_SQL, sf_dir)
+    trips = T.trips_once(spark.read.parquet(f"{sf_dir}/bike_trips.parquet")).count()
+    assert T.latest_trips(spark, sf_dir, trips + 5).count() == trips

@@ -14,9 +14,9 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +26,11 @@ from tripwright.functions.scalar import key_uniform
 from tripwright.operators import linear as L
 from tripwright.operators.metrics import fit_report, grouped_error_report, regression_metrics
 from tripwright.operators.ordered import forward_fill
+from tripwright.operators.prepare import drop_missing
+from tripwright.operators.python_models import python_prediction, save_python_model
 from tripwright.operators.sampling import assign_folds, sample_fraction
-from tripwright.plans.trips import cleaned_trips, gender_number, trips_once
+from tripwright.operators.tuning import cross_validate
+from tripwright.plans.trips import cleaned_trips, enriched_trips, gender_number, trips_once
 from tripwright.session import job_path, load, path_exists
 from tripwright.sources.files import save_table
 
@@ -194,6 +197,66 @@ def grid_search_ridge(spark: SparkSession, sf_dir: str, k: int = 5, seed: int =
     )
 
 
+def selection_rows(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, list[str]]:
+    """Enriched trips without gaps, and the names of their features."""
+    rows = drop_missing(enriched_trips(spark, sf_dir))
+    return rows, [c for c in rows.columns if c not in ("trip_id", LABEL)]
+
+
+def select_duration_features(
+    spark: SparkSession, sf_dir: str, lambdas: tuple[float, ...] = (0.001, 0.01, 0.1, 1.0), seed: int = SEED, model_path: str | None = None
+) -> DataFrame:
+    """Lasso coefficients at several penalties and their error on held-out trips; the best is refitted on all and saved.
+
+    One pass gives the sums of both sides.  Each fit starts from the weights of the next
+    stronger penalty, and held-out errors follow from the sums.
+    """
+    rows, features = selection_rows(spark, sf_dir)
+    sides = L.grouped_gram(rows.withColumn("held_out", key_uniform("trip_id", seed) < 0.25), "held_out", LABEL, features)
+    if len(sides) < 2:
+        raise ValueError("there are too few trips to hold some out")
+    train, start, found = sides[False], None, []
+    for lam in sorted(set(lambdas), reverse=True):
+        fit = L.solve_lasso(train, lasso_penalty(train, lam), start=start)
+        start = fit[1]
+        found.append((sides[True].mse(*fit) ** 0.5, lam, fit))
+    best = min(found, key=lambda f: (f[0], -f[1]))
+    whole = train + sides[True]
+    refit = L.solve_lasso(whole, lasso_penalty(whole, best[1]), start=best[2][1])
+    save_model(linear_model(*fit_dict(features, refit)), model_path or job_path(spark, "models", "duration_features"))
+    out = [(float(lam), term, weight, rmse, lam == best[1]) for rmse, lam, fit in found for term, weight in L.coefficient_rows(features, fit)]
+    return spark.createDataFrame(out, "lambda double, term string, coefficient double, holdout_rmse double, is_best boolean")
+
+
+def compare_duration_models(
+    spark: SparkSession, sf_dir: str, estimators: dict[int, Estimator], setting: str = "setting", k: int = 5, seed: int = SEED, model_path: str | None = None
+) -> DataFrame:
+    """Cross-validate regression models of trip duration; the one with the lowest mean test error is refitted on all trips and saved.
+
+    ``estimators`` maps a number, which becomes the column ``setting``, to any estimator that
+    reads ``features``.  Of equally good ones the smallest number wins.
+    """
+    rows, features = selection_rows(spark, sf_dir)
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(assign_folds(rows, "trip_id", seed, k)).select(LABEL, "features", "fold")
+    folder = job_path(spark, "experiments", "duration_models")
+    assembled.write.parquet(folder)
+    assembled = spark.read.parquet(folder)
+    scores = cross_validate(assembled, estimators, LABEL)
+    if not scores:
+        raise ValueError("there are no trips to learn from")
+    best = min(estimators, key=lambda e: (np.mean([s[-1] for s in scores if s[0] == e]), e))
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), estimators[best]])
+    save_model(pipeline.fit(rows), model_path or job_path(spark, "models", "duration_best"))
+    schema = f"{setting} int, fold int, train_rows bigint, test_rows bigint, train_r2 double, test_r2 double, train_mse double, test_mse double, is_best boolean"
+    return spark.createDataFrame([(*s, s[0] == best) for s in scores], schema)
+
+
+def tune_duration_tree(spark: SparkSession, sf_dir: str, depths: tuple[int, ...] = (2, 5, 8, 12), k: int = 5, seed: int = SEED, model_path: str | None = None) -> DataFrame:
+    """Train and test scores per fold of regression trees of several depths; the best depth is refitted and saved."""
+    trees = {depth: DecisionTreeRegressor(labelCol=LABEL, maxDepth=depth, seed=seed) for depth in depths}
+    return compare_duration_models(spark, sf_dir, trees, "depth", k, seed, model_path)
+
+
 # ---------------------------------------------------------------------------------------
 # Fit reports of the least-squares model.
 
@@ -314,6 +377,29 @@ def predict_duration_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trips.select("trip_id", L.linear_expr(intercept, weights).alias("prediction"))
 
 
+def coefficients_model(intercept: float | None, weights: list[float]) -> object:
+    """A Python object that predicts with linear coefficients, or nothing without an intercept."""
+    class Coefficients:
+        def predict(self, rows):
+            return [None if intercept is None else intercept + sum(w * x for w, x in zip(weights, row)) for row in rows]
+
+    return Coefficients()
+
+
+def score_trips_python_model(spark: SparkSession, sf_dir: str, model_path: str | None = None, features: list[str] | None = None) -> DataFrame:
+    """Score the cleaned trips with any Python object that has ``predict``, saved in the file ``model_path``.
+
+    ``features`` names the columns that it reads, in order.  Without a path, the least-squares
+    coefficients are written to a file first.
+    """
+    if model_path is None:
+        fit = ols_fit(spark, sf_dir)
+        model = coefficients_model(None, []) if fit is None else coefficients_model(float(fit[0]), [float(w) for w in fit[1]])
+        model_path = save_python_model(model, f"{job_path(spark, 'models', 'duration_python')}/model.pickle")
+    prediction = python_prediction(spark, model_path, features or OLS_FEATURES)
+    return cleaned_trips(spark, sf_dir).select("trip_id", LABEL, prediction.alias("prediction"))
+
+
 # ---------------------------------------------------------------------------------------
 # JSON scoring requests.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions.scalar import haversine, speed_kmh
@@ -166,6 +166,24 @@ def clean_trips(spark: SparkSession, sf_dir: str, table: str = "clean_trips") ->
     return spark.table(table)
 
 
+def latest_trips(spark: SparkSession, sf_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` trips that started last, latest first, each once however often it was delivered.
+
+    Start times and numbers alone say where the list ends.  Whole rows are read from that time on only.
+    """
+    trips, latest_first = load(spark, sf_dir, "bike_trips"), [F.col("start_time").desc(), F.col("trip_id").desc()]
+    ends = trips.select("start_time", "trip_id").distinct().orderBy(*latest_first).limit(n).agg(F.min("start_time")).first()[0]
+    found = trips_once(trips.where(F.col("start_time") >= F.lit(ends))).orderBy(*latest_first).limit(n)
+    return found.select(F.row_number().over(Window.orderBy(*latest_first)).alias("position"), *TRIP_COLUMNS)
+
+
+LATEST_TRIPS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY start_time DESC, trip_id DESC) AS INTEGER) AS position, {', '.join(TRIP_COLUMNS)}
+FROM (SELECT DISTINCT * FROM bike_trips) AS t
+ORDER BY position LIMIT 10
+"""
+
+
 # ---------------------------------------------------------------------------------------
 # Enrichment with route distances and the calendar.
 
