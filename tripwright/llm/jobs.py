@@ -108,9 +108,8 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the tokens of all documents as binary files and read each document back."""
-    encoded, dtype = token_files.encode(load(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end=2)
     target = job_path(spark, "token_files")
-    token_files.write_token_files(encoded, dtype, target)
+    token_files.write_token_files(load(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 2, target)
     n_tokens = (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens")
     return token_files.read_token_files(spark, target).select(F.col("id").alias("doc_id"), "start", n_tokens, F.crc32("tokens").alias("ids_crc32"))
 

@@ -14,22 +14,21 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripwright.session import cut_lineage, ship_package
+from tripwright.session import cut_lineage, open_store, ship_package
 
 CACHED_WORDS, LONGEST_CACHED = 1_000_000, 60
 #: Texts whose words are held in memory together.
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 2_000
 READ_BYTES = 16 << 20
 
 
@@ -43,22 +42,26 @@ class WordEncoder:
             raise ValueError("the tokenizer does not drop white space between words")
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None], end: int) -> list[bytes]:
+    def encode(self, texts: pa.Array, end: int) -> pa.Array:
         """Packed ids of whole texts, each with the end id; a null text is an empty one."""
-        split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        texts = pc.fill_null(texts, "")
+        for blank in "\n\t\r":
+            texts = pc.replace_substring(texts, blank, " ")
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list(set(chain.from_iterable(split)) - self.known.keys())
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
-            made = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((word, array(self.dtype.char, m.ids).tobytes()) for word, m in zip(part, made))
-        last = np.array([end], dtype=self.dtype).tobytes()
-        packed = [b"".join(map(self.known.__getitem__, words)) + last for words in split]
-        for word in new:
-            if len(word) > LONGEST_CACHED:
-                del self.known[word]
-        return packed
+        packed = list(map(self.known.get, distinct))
+        new = [k for k, ids in enumerate(packed) if ids is None]
+        for a in range(0, len(new), 10_000):
+            places = new[a : a + 10_000]
+            for k, made in zip(places, self.tokenizer.encode_batch_fast([distinct[k] for k in places], add_special_tokens=False)):
+                packed[k] = array(self.dtype.char, made.ids).tobytes()
+                if len(distinct[k]) <= LONGEST_CACHED:
+                    self.known[distinct[k]] = packed[k]
+        tokens = pa.ListArray.from_arrays(split.offsets, pa.array(packed, pa.binary()).take(words.indices))
+        return pc.binary_join_element_wise(pc.binary_join(tokens, b""), np.array([end], dtype=self.dtype).tobytes(), b"")
 
 
 @cache
@@ -68,43 +71,33 @@ def encoder(file_name: str) -> WordEncoder:
     return WordEncoder(SparkFiles.get(file_name))
 
 
-def encode(docs: DataFrame, tokenizer_file: str, end: int, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, np.dtype]:
-    """(id, tokens) of every row, the tokens packed in the integer type that is also returned."""
-    ship_package(docs.sparkSession)
-    docs.sparkSession.sparkContext.addFile(tokenizer_file)
-    name = os.path.basename(tokenizer_file)
-
-    @F.pandas_udf("binary")
-    def tokens(texts: pd.Series) -> pd.Series:
-        parts = (texts.iloc[k : k + TEXTS_AT_ONCE].tolist() for k in range(0, len(texts), TEXTS_AT_ONCE))
-        return pd.Series([packed for part in parts for packed in encoder(name).encode(part, end)], dtype=object)
-
-    return docs.select(F.col(id_col).alias("id"), tokens(F.col(text_col)).alias("tokens")), WordEncoder(tokenizer_file).dtype
+def write_token_files(docs: DataFrame, tokenizer_file: str, end: int, folder: str, id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Encode every text, with the id ``end`` after it, into a new folder that all executors reach.
 
-
-def write_token_files(encoded: DataFrame, dtype: np.dtype, folder: str) -> None:
-    """Write (id, tokens) into a new folder that all executors reach.
-
-    Rows with one id lie side by side and may be spread over parts; null ids come first.  A
-    task writes under names of its own and renames at the end, so repeated tasks do no harm.
+    Texts are put in order first, so each is encoded by the task that writes it.  Rows with one
+    id lie side by side and may be spread over parts; null ids come first.  A task writes under
+    names of its own and renames at the end, so repeated tasks do no harm.
     """
-    id_type = encoded.schema["id"].dataType.simpleString()
-    rows = cut_lineage(encoded).withColumn("copy", F.monotonically_increasing_id())
+    ship_package(docs.sparkSession)
+    docs.sparkSession.sparkContext.addFile(tokenizer_file)
+    name, dtype = os.path.basename(tokenizer_file), WordEncoder(tokenizer_file).dtype
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("copy", F.monotonically_increasing_id())
     ordered = rows.repartitionByRange(F.col("id").asc_nulls_first(), F.col("copy")).sortWithinPartitions(F.col("id").asc_nulls_first(), "copy")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         part, own = TaskContext.get().partitionId(), uuid.uuid4().hex
         names = [f"{root}/{part:08}.{kind}" for kind in ("tokens", "offsets", "documents")]
         lengths, ids = [np.zeros(1, dtype=np.int64)], []
         with store.open_output_stream(f"{names[0]}.{own}") as out:
             for batch in batches:
-                packed = batch.column("tokens")
-                lengths.append(np.fromiter((len(t) // dtype.itemsize for t in packed.to_pylist()), np.int64, len(packed)))
                 ids.append(batch.column("id"))
-                for value in packed:
-                    out.write(value.as_buffer())
+                for a in range(0, len(batch), TEXTS_AT_ONCE):
+                    packed = encoder(name).encode(batch.column("text").slice(a, TEXTS_AT_ONCE), end)
+                    lengths.append(pc.binary_length(packed).to_numpy() // dtype.itemsize)
+                    for tokens in packed:
+                        out.write(tokens.as_buffer())
         offsets = np.cumsum(np.concatenate(lengths))
         with store.open_output_stream(f"{names[1]}.{own}") as out:
             out.write(offsets.astype("<i8").tobytes())
@@ -112,13 +105,14 @@ def write_token_files(encoded: DataFrame, dtype: np.dtype, folder: str) -> None:
             table = pa.Table.from_arrays([pa.chunked_array(ids)], names=["id"])
             with store.open_output_stream(f"{names[2]}.{own}") as out, pa.ipc.new_file(out, table.schema) as file:
                 file.write_table(table)
-            for name in names:
-                store.move(f"{name}.{own}", name)
+            for file_name in names:
+                store.move(f"{file_name}.{own}", file_name)
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "documents": [len(offsets) - 1], "tokens": [int(offsets[-1])]})
 
-    parts = cut_lineage(ordered.select("id", "tokens").mapInArrow(written, "part int, documents bigint, tokens bigint"))
+    parts = cut_lineage(ordered.select("id", "text").mapInArrow(written, "part int, documents bigint, tokens bigint"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per part
     based = parts.withColumn("first_token", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
+    id_type = rows.schema["id"].dataType.simpleString()
     based.select("*", F.lit(dtype.str).alias("dtype"), F.lit(id_type).alias("id_type")).write.parquet(f"{folder}/parts")
 
 
@@ -131,7 +125,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "id bigint, start bigint, tokens binary")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
 
         def opened(name: str) -> pa.NativeFile:
             return pa.memory_map(name) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(name)
