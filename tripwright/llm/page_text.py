@@ -37,20 +37,26 @@ IMPLIED_ENDS = (
     | {"body": ({"head"}, set()), "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"})}
 )
 BLANKS = re.compile("[ \t\n\r\f]+")
-NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+SEEN_BY = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([\w-]+)", re.I)
 NESTED_CSS = re.compile(r"/\*.*?\*/|@[^{};]*\{(?:[^{}]*\{[^{}]*\})*[^{}]*\}", re.S)
 CSS_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
-WIDEST_PADDED, DEEPEST_INDENT = 40, 20
+WIDEST_PADDED, DEEPEST_INDENT, WIDEST_SPAN = 40, 20, 50
+TAG_START = re.compile(r"<[a-zA-Z/!?]")
 #: Wrapped rows take at most so many characters for each one of their text.
 MOST_PADDING = 50
 WRAPPED = re.compile(rf"(?! )(?:.{{1,{WIDEST_PADDED}}}(?= |$)|.{{{WIDEST_PADDED}}})")
 
 
 class Element:
-    __slots__ = ("tag", "children", "start", "given")
+    __slots__ = ("tag", "children", "given", "visible")
 
-    def __init__(self, tag: str, start: int = 1, given: dict[str, str | None] | None = None):
-        self.tag, self.start, self.given, self.children = tag, start, given or {}, []
+    def __init__(self, tag: str, given: dict[str, str | None] | None = None, visible: bool = True):
+        self.tag, self.given, self.visible, self.children = tag, given or {}, visible, []
+
+    def number(self, name: str, default: int) -> int:
+        """An attribute that is a whole number."""
+        text = self.given.get(name) or ""
+        return int(text) if text.isascii() and text.isdigit() and len(text) < 10 else default
 
 
 class TreeBuilder(HTMLParser):
@@ -60,7 +66,13 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open, self.counts = [self.root], Counter()
-        self.unseen_from, self.unseen_names = 0, set()
+        self.unseen_from = 0
+        #: (display or visibility, selector) to its last rule: (number of the rule, value).
+        self.rules: dict[tuple[str, str], tuple[int, str]] = {}
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![CDATA[`` are comments up to the next ``>``."""
+        return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") and self.counts[tag]:
@@ -74,13 +86,14 @@ class TreeBuilder(HTMLParser):
             if not self.unseen_from and tag in ("br", "hr"):
                 self.open[-1].children.append(Element(tag))
             return
-        given = dict(attrs)
-        start = given.get("start") or ""
-        element = Element(tag, int(start) if start.isascii() and start.isdigit() and len(start) < 10 else 1, given)
+        given, parent = dict(attrs), self.open[-1]
+        folded = parent.tag == "details" and "open" not in parent.given and (tag != "summary" or any(isinstance(c, Element) for c in parent.children))
+        display, visibility = self._style("display", tag, given), self._style("visibility", tag, given)
+        element = Element(tag, given, parent.visible if visibility is None else visibility not in ("hidden", "collapse"))
         self.open.append(element)
         self.counts[tag] += 1
         if not self.unseen_from:
-            if tag in UNSEEN or (self.counts["svg"] and tag in SVG_UNSEEN) or self._hidden(tag, given):
+            if tag in UNSEEN or (self.counts["svg"] and tag in SVG_UNSEEN) or folded or self._hidden(tag, given, display):
                 self.unseen_from = len(self.open)
             elif tag == "select" or (tag == "text" and self.counts["svg"]):  # stands apart from its neighbours
                 self.open[-2].children += [" ", element, " "]
@@ -97,32 +110,39 @@ class TreeBuilder(HTMLParser):
         if self.open[-1].tag == "head" and BLANKS.sub("", data):
             self._close({"head"}, (), every=True)
         if not self.unseen_from:
-            if not self.counts["svg"] or any(self.counts[t] for t in SVG_TEXT):
-                self.open[-1].children.append(data)
+            inner = self.open[-1]
+            if inner.tag == "pre" and not inner.children:  # a line break right after the tag is none of the text
+                data = data.removeprefix("\r").removeprefix("\n")
+            folded = inner.tag == "details" and "open" not in inner.given
+            if data and inner.visible and not folded and (not self.counts["svg"] or any(self.counts[t] for t in SVG_TEXT)):
+                inner.children.append(data)
         elif self.open[-1].tag == "style":
             for names, rule in CSS_RULE.findall(NESTED_CSS.sub("", data)):
-                if NOT_SHOWN.search(rule):
-                    self.unseen_names.update(n.strip().lower() for n in names.split(","))
-
-    def _hidden(self, tag: str, given: dict[str, str | None]) -> bool:
+                for kind, value in SEEN_BY.findall(rule):
+                    self.rules |= {(kind.lower(), n.strip().lower()): (len(self.rules), value.lower()) for n in names.split(",")}
+
+    def _style(self, kind: str, tag: str, given: dict[str, str | None]) -> str | None:
+        """Value of ``display`` or ``visibility``: that of the element itself, else of the strongest and last rule for it."""
+        own = [value.lower() for name, value in SEEN_BY.findall(given.get("style") or "") if name.lower() == kind]
+        if own or not self.rules:
+            return own[-1] if own else None
+        names = [(0, tag), *((1, "." + c.lower()) for c in (given.get("class") or "").split()), (2, "#" + (given.get("id") or "").lower())]
+        return max(((strength, *self.rules[kind, name]) for strength, name in names if (kind, name) in self.rules), default=(None,))[-1]
+
+    def _hidden(self, tag: str, given: dict[str, str | None], display: str | None) -> bool:
         if tag in ("option", "optgroup"):  # a closed list shows its choice even if that is hidden in the open one
             return False
         if self.counts["svg"] and (given.get("display") == "none" or given.get("visibility") in ("hidden", "collapse")):
             return True
-        if "hidden" in given or (tag == "dialog" and "open" not in given) or NOT_SHOWN.search(given.get("style") or ""):
-            return True
-        if not self.unseen_names:
-            return False
-        names = [tag, "#" + (given.get("id") or "").lower(), *("." + c.lower() for c in (given.get("class") or "").split())]
-        return not self.unseen_names.isdisjoint(names)
+        return display == "none" or (display is None and ("hidden" in given or (tag == "dialog" and "open" not in given)))
 
     def _close(self, tags, walls, every: bool = False) -> None:
         """End the innermost open element of ``tags`` (or the outermost) that no wall encloses, and all within it."""
-        found = 0
+        found, left = 0, sum(self.counts[t] for t in tags)
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag in tags:
-                found = k
-                if not every:
+                found, left = k, left - 1
+                if not every or not left:
                     break
             elif self.open[k].tag in walls:
                 break
@@ -163,6 +183,24 @@ class Lines:
         return "\n".join(self.done)
 
 
+class Table:
+    """Rows of cells, in which a cell that spans rows or columns leaves empty ones where it reaches."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[str]] = []
+        #: The last row that a cell from above or from the left covers, by column.
+        self.covered: dict[int, int] = {}
+
+    def add(self, cell: str, columns: int, rows: int) -> None:
+        self.rows = self.rows or [[]]
+        row, at = self.rows[-1], len(self.rows) - 1
+        while self.covered.get(len(row), -1) >= at:
+            row.append("")
+        for k in range(len(row), len(row) + min(max(columns, 1), WIDEST_SPAN)):
+            self.covered[k] = at + max(rows, 1) - 1
+        row.append(cell)
+
+
 def aligned(rows: list[list[str]]) -> list[str]:
     """Rows of cells as lines whose columns line up; a cell wider than ``WIDEST_PADDED`` goes on below, in its column.
 
@@ -231,20 +269,19 @@ def layout(root: Element) -> str:
             steps.append((False, node))
             steps += [(True, child) for child in reversed(shown_options(node) if tag == "select" else node.children)]
             if tag in ("ul", "ol", "menu"):
-                lists.append([tag, node.start])
+                lists.append([tag, node.number("start", 1)])
             elif tag == "li":
                 kind = lists[-1] if lists else ["ul", 1]
+                kind[1] = node.number("value", kind[1])
                 out.mark = "  " * min(len(lists) - 1, DEEPEST_INDENT) + (f"{kind[1]}. " if kind[0] == "ol" else "- ")
                 kind[1] += 1
             elif tag == "pre":
                 pre += 1
             elif tag == "table":
-                tables.append([])
+                tables.append(Table())
             elif tag == "tr" and tables:
-                tables[-1].append([])
+                tables[-1].rows.append([])
             elif tag in CELLS and tables:
-                if not tables[-1]:
-                    tables[-1].append([])
                 outer.append((out, lists, pre))
                 out, lists, pre = Lines(), [], 0
         elif tag in ("ul", "ol", "menu"):
@@ -256,9 +293,9 @@ def layout(root: Element) -> str:
         elif tag in CELLS and tables:
             cell = " ".join(line.strip() for line in out.result().split("\n") if line)
             out, lists, pre = outer.pop()
-            tables[-1][-1].append(cell)
+            tables[-1].add(cell, node.number("colspan", 1), node.number("rowspan", 1))
         elif tag == "table":
-            for line in aligned([row for row in tables.pop() if any(row)]):
+            for line in aligned([row for row in tables.pop().rows if any(row)]):
                 out.words(line)
                 out.end(1)
             out.end(2)
@@ -266,9 +303,14 @@ def layout(root: Element) -> str:
 
 
 def page_text(html: str | None) -> str:
-    """Visible text of one page; a null page is an empty one."""
-    tree = TreeBuilder()
-    tree.feed(html or "")
+    """Visible text of one page; a null page is an empty one.
+
+    A tag that the page's end cuts off is left out, with all that follows it.
+    """
+    tree, html = TreeBuilder(), html or ""
+    whole = html.rfind(">") + 1
+    cut = TAG_START.search(html, whole)
+    tree.feed(html[: cut.start()] if cut else html)
     if tree.rawdata.startswith("<!--"):  # an open comment runs to the end of the page
         tree.rawdata = ""
     tree.close()
