@@ -8,6 +8,7 @@ been checked; otherwise the join falls back to a shuffle join.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
 
@@ -19,7 +20,7 @@ from tripwright.operators.ordered import forward_fill
 from tripwright.operators.prepare import broadcast_if_small, calendar, drop_missing, dummies, join_calendar
 from tripwright.operators.profile import grouped_mean
 from tripwright.operators.sampling import assign_folds, sample_fraction, split_label
-from tripwright.session import job_path, load
+from tripwright.session import RUN_ID, job_path, load
 from tripwright.sources.files import register_view, save_table, write_partitioned
 from tripwright.sources.trip_csv import TRIP_FIELDS, parse_trip_lines
 
@@ -120,7 +121,14 @@ def clean(trips: DataFrame) -> DataFrame:
 
 
 def cleaned_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return clean(trips_once(load(spark, sf_dir, "bike_trips")))
+    """The table of cleaned trips, which is saved once per run for all jobs that read it."""
+    table = cleaned_table(sf_dir)
+    return spark.table(table) if spark.catalog.tableExists(table) else clean_trips(spark, sf_dir)
+
+
+def cleaned_table(sf_dir: str) -> str:
+    """Name of this run's table of cleaned trips from one data folder."""
+    return f"clean_trips_{RUN_ID}_{hashlib.sha1(sf_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 CLEAN_TRIPS_SQL = """
@@ -157,8 +165,9 @@ WHERE d > 0
 """
 
 
-def clean_trips(spark: SparkSession, sf_dir: str, table: str = "clean_trips") -> DataFrame:
-    """Clean the trips and save them as a table for the enrichment and training jobs."""
+def clean_trips(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Clean the trips and save them as a table, by default the one that the enrichment and training jobs read."""
+    table = table or cleaned_table(sf_dir)
     trips = trips_once(load(spark, sf_dir, "bike_trips"))
     null_users = trips.agg(F.count_if(F.col("usertype").isNull())).first()[0]
     log.info("clean_trips: %d trips have a NULL usertype before cleaning", null_users)
