@@ -68,3 +68,7 @@ def test_station_jobs_over_no_trips(spark, sf_dir, tmp_path):
         spark.read.parquet(f"{sf_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     for job in (exports.publish_trip_csv, stations.build_station_directory, stations.estimate_travel_times, stations.forecast_station_demand):
         assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_fleet_use(spark, sf_dir):
+    assert_same(stations.fleet_use_by_hour(spark, sf_dir), stations.FLEET_USE_BY_HOUR_SQL, sf_dir)

@@ -55,6 +55,13 @@ def seconds_between(start, end) -> Column:
     return F.timestamp_diff("SECOND", _col(start), _col(end)).try_cast("int")
 
 
+def wall_clock_micros(time) -> Column:
+    """Microseconds from 1970 to a time, by the clock: no time zone moves or repeats an hour."""
+    t = _col(time)
+    seconds = F.datediff(t, F.lit("1970-01-01")).cast("bigint") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
 def day_part(hour) -> Column:
     """Pickup time bin of an hour of day (0-23)."""
     h = _col(hour)

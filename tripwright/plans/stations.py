@@ -1,13 +1,15 @@
-"""Station jobs: the directory of stations, travel times between them, and daily demand forecasts."""
+"""Station and fleet jobs: the directory of stations, travel times between them, daily demand forecasts, and the use of the fleet."""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright.functions.scalar import wall_clock_micros
 from tripwright.operators import linear as L
+from tripwright.operators.ordered import running_sum
 from tripwright.plans.duration import save_model
 from tripwright.plans.trips import cleaned_trips, plausible_trips, trips_once
 from tripwright.session import cut_lineage, job_path, load
@@ -162,3 +164,57 @@ def forecast_station_demand(spark: SparkSession, sf_dir: str, days: int = 28, mo
     return forecast.join(daily, ["start_station_id", "date"], "left").select(
         "start_station_id", "date", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"), "forecast"
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Use of the fleet.
+
+HOUR = 3_600_000_000
+
+
+def fleet_use_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rides started, bikes used, riding time and most rides at once, for every hour with a ride under way.
+
+    Rides are counted per hour and bike first, so a busy hour spreads over tasks.  How many are
+    under way at once follows from a running total of starts less ends over all times.
+    """
+    trips = trips_once(load(spark, sf_dir, "bike_trips")).select("bike_id", wall_clock_micros("start_time").alias("began"), wall_clock_micros("stop_time").alias("ended"))
+    trips = cut_lineage(trips.where(F.col("ended") > F.col("began")))
+
+    def hour_of(micros: Column) -> Column:
+        return F.floor(micros / F.lit(HOUR)).cast("bigint")
+
+    begins = F.col("hour") * HOUR
+    within = F.least(F.col("ended"), begins + HOUR) - F.greatest(F.col("began"), begins)
+    touched = trips.select("*", F.explode(F.sequence(hour_of(F.col("began")), hour_of(F.col("ended") - 1))).alias("hour"))
+    by_bike = touched.groupBy("hour", "bike_id").agg(
+        F.count_if(F.col("began") >= begins).alias("started"), F.count_if(F.col("began") <= begins).alias("at_start"), F.sum(within).alias("micros")
+    )
+    by_hour = by_bike.groupBy("hour").agg(F.sum("started").alias("started"), F.count("bike_id").alias("bikes"), F.sum("micros").alias("micros"), F.sum("at_start").alias("at_start"))
+
+    moments = F.array(F.struct(F.col("began").alias("at"), F.lit(1).alias("change")), F.struct(F.col("ended").alias("at"), F.lit(-1).alias("change")))
+    changes = cut_lineage(trips.select(F.inline(moments)).groupBy("at").agg(F.sum("change").alias("change")))
+    levels = running_sum(changes, "at", ["change"])
+    most = levels.groupBy(hour_of(F.col("at")).alias("hour")).agg(F.max(F.col("before_change") + F.col("change")).alias("most"))
+    return by_hour.join(most, "hour", "left").select(
+        F.expr("TIMESTAMP_NTZ'1970-01-01' + make_dt_interval(0, CAST(hour AS INT))").alias("hour_start"), "started", "bikes",
+        (F.col("micros") / 1_000_000).alias("ride_seconds"), F.greatest("at_start", "most").alias("most_at_once"),
+    )
+
+
+FLEET_USE_BY_HOUR_SQL = """
+WITH t AS (
+  SELECT bike_id, start_time AS a, stop_time AS b FROM (SELECT DISTINCT * FROM bike_trips) AS d WHERE stop_time > start_time
+), h AS (
+  SELECT *, unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour_start FROM t
+), m AS (
+  SELECT date_trunc('hour', moment) AS hour_start, max(level) AS most
+  FROM (SELECT moment, sum(sum(change)) OVER (ORDER BY moment) AS level
+        FROM (SELECT a AS moment, 1 AS change FROM t UNION ALL SELECT b, -1 FROM t) AS c GROUP BY moment) AS l
+  GROUP BY 1
+)
+SELECT hour_start, count(*) FILTER (WHERE a >= hour_start) AS started, count(DISTINCT bike_id) AS bikes,
+       sum(epoch_us(least(b, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(a, hour_start))) / 1000000 AS ride_seconds,
+       greatest(count(*) FILTER (WHERE a <= hour_start), max(most)) AS most_at_once
+FROM h LEFT JOIN m USING (hour_start) GROUP BY hour_start
+"""
