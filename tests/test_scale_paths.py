@@ -4,7 +4,7 @@ single-bucket path; bucket sizes are shrunk so small tables cross bucket edges."
 import pytest
 from pyspark.sql import functions as F
 
-from tripwright.operators import metrics, ordered, sampling
+from tripwright.operators import metrics, ordered, profile, sampling
 
 
 @pytest.fixture
@@ -85,3 +85,22 @@ def test_exact_quartiles_across_buckets(spark, sf_dir, small_buckets):
     from conftest import assert_same
     from tripwright.plans import profiles
     assert_same(profiles.taxi_describe(spark, sf_dir), profiles.TAXI_DESCRIBE_SQL, sf_dir)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 2_000_000])
+def test_rank_correlations_with_gaps(spark, small_buckets, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(profile, "BROADCAST_MAX_ROWS", broadcast_rows)
+    # made-up columns: a frequent value, ties, both zeros, and gaps in different rows
+    rows = [(float(i % 7) if i % 3 else 0.0, None if i % 5 == 0 else -0.0 if i % 11 == 0 else float(i * i % 101), i % 13 if i % 4 else None, None) for i in range(1500)]
+    df = spark.createDataFrame(rows, "a double, b double, c int, empty int")
+    found = {(r["column_a"], r["column_b"]): r for r in profile.correlations(df, df.columns).collect()}
+    values = df.toPandas().astype("float64")
+    assert len(found) == 6
+    for (a, b), r in found.items():
+        both = values[[a, b]].dropna()
+        assert r["rows"] == len(both)
+        if b == "empty":
+            assert r["pearson"] is None and r["spearman"] is None
+        else:
+            assert abs(r["pearson"] - both.corr().iloc[0, 1]) < 1e-9
+            assert abs(r["spearman"] - both.rank().corr().iloc[0, 1]) < 1e-9

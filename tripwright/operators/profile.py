@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.operators.ordered import average_rank, running_sum
-from tripwright.operators.prepare import broadcast_if_small, is_missing
+from tripwright.operators.ordered import running_sum
+from tripwright.operators.prepare import BROADCAST_MAX_ROWS, broadcast_if_small, is_missing
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 FLOATING_TYPES = ("float", "double")
@@ -317,49 +317,64 @@ def pearson_expr(n: Column, cov: Column, sa: Column, sb: Column) -> Column:
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
 
 
+def _partner_ranks(values: DataFrame, names: Sequence[str]) -> DataFrame:
+    """(column, value, ranks): a value's tie-averaged rank among the rows that also have each other column.
+
+    One grouping counts all columns' values, so a frequent value is one row before anything is
+    ordered, and one running total per partner column turns the counts into ranks.
+    """
+    sizes = [f"n{j}" for j in range(len(names))]
+    own = F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).alias("value")) for i, c in enumerate(names)])
+    stacked = values.select(*names, F.explode(own).alias("_own")).select(*names, "_own.*").where("value IS NOT NULL")
+    counts = stacked.groupBy("column", "value").agg(*[F.count(c).alias(n) for c, n in zip(names, sizes)])
+    totals = running_sum(counts, "value", sizes, ["column"])
+    return totals.select("column", "value", F.array(*[F.col(f"before_{n}") + (F.col(n) + 1) / 2.0 for n in sizes]).alias("ranks"))
+
+
 def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson and Spearman correlation of each unordered pair, over rows where both exist.
 
-    All pairs are handled together: rows are stacked once per pair, tie-averaged ranks of
-    both sides come from per-(pair, value) counts and bucketed running totals, and one
-    grouped aggregate gives every pair's moments.  Spark jobs do not multiply with pairs;
-    the stacked values are persisted across those jobs and the one-row-per-pair result is
-    computed before they are released.
+    Each column is ranked once, for all its pairs together.  Its ranks go back to the rows by
+    value: broadcast if there are few distinct values, else by a join whose frequent values
+    Spark splits among tasks.  The rows of a pair exist only while its moments are added up.
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    stacked = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("pair"),
-                        F.when(_valid(df, a) & _valid(df, b), _q(a).cast("double")).alias("a"),
-                        F.when(_valid(df, a) & _valid(df, b), _q(b).cast("double")).alias("b"),
-                    )
-                    for i, (a, b) in enumerate(pairs)
-                ]
-            )
-        ).alias("s")
-    ).select("s.*").where(F.col("a").isNotNull()).persist()
+    names = [f"x{i}" for i in range(len(cols))]
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    values = df.select(*[F.when(_valid(df, c), _q(c).cast("double")).alias(x) for c, x in zip(cols, names)]).persist()
+    ranks = _partner_ranks(values, names).persist()
     try:
-        ra = average_rank(stacked, "a", ["pair"]).select("pair", "a", F.col("avg_rank").alias("ra"))
-        rb = average_rank(stacked, "b", ["pair"]).select("pair", "b", F.col("avg_rank").alias("rb"))
-        ranked = stacked.join(broadcast_if_small(ra), ["pair", "a"]).join(broadcast_if_small(rb), ["pair", "b"])
-        stats = ranked.groupBy("pair").agg(
+        distinct = {r["column"]: r["count"] for r in ranks.groupBy("column").count().collect()}
+        ranked = values
+        for i, x in enumerate(names):
+            own = ranks.where(F.col("column") == i).select(F.col("value").alias(x), F.col("ranks").alias(f"r{i}"))
+            ranked = ranked.join(F.broadcast(own) if distinct.get(i, 0) * len(names) <= BROADCAST_MAX_ROWS else own, x, "left")
+        sides = [
+            F.struct(
+                F.lit(p).alias("pair"), F.col(f"x{i}").alias("a"), F.col(f"x{j}").alias("b"),
+                F.col(f"r{i}")[j].alias("ra"), F.col(f"r{j}")[i].alias("rb"),
+            )
+            for p, (i, j) in enumerate(pairs)
+        ]
+        both = ranked.select(F.explode(F.array(*sides)).alias("s")).select("s.*").where("a IS NOT NULL AND b IS NOT NULL")
+        stats = both.groupBy("pair").agg(
             *_pearson_parts(F.col("a"), F.col("b"), "p_"),
             F.covar_samp("ra", "rb").alias("s_cov"), F.stddev_samp("ra").alias("s_sa"), F.stddev_samp("rb").alias("s_sb"),
         )
-        names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string")
-        rows = names.join(stats, "pair", "left").select(
-            "column_a", "column_b", F.coalesce(F.col("p_n"), F.lit(0)).cast("bigint").alias("rows"),
-            pearson_expr(F.col("p_n"), F.col("p_cov"), F.col("p_sa"), F.col("p_sb")).alias("pearson"),
-            pearson_expr(F.col("p_n"), F.col("s_cov"), F.col("s_sa"), F.col("s_sb")).alias("spearman"),
-        ).collect()
+        found = {
+            r["pair"]: (r["rows"], r["pearson"], r["spearman"])
+            for r in stats.select(
+                "pair", F.col("p_n").alias("rows"),
+                pearson_expr(F.col("p_n"), F.col("p_cov"), F.col("p_sa"), F.col("p_sb")).alias("pearson"),
+                pearson_expr(F.col("p_n"), F.col("s_cov"), F.col("s_sa"), F.col("s_sb")).alias("spearman"),
+            ).collect()
+        }
     finally:
-        stacked.unpersist()
-    # One row per pair: the stacked values are released once these few rows are known.
+        ranks.unpersist()
+        values.unpersist()
+    # One row per pair: the ranked values are released once these few rows are known.
     return df.sparkSession.createDataFrame(
-        [tuple(r) for r in rows], "column_a string, column_b string, rows bigint, pearson double, spearman double"
+        [(cols[i], cols[j], *found.get(p, (0, None, None))) for p, (i, j) in enumerate(pairs)],
+        "column_a string, column_b string, rows bigint, pearson double, spearman double",
     )
 
 
