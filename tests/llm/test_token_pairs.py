@@ -67,15 +67,27 @@ def test_alignment_equals_brute_force(spark, texts, chunk_chars, monkeypatch):
 def test_runs_are_merged_in_parts(texts):
     own = token_pairs.Aligner(LEFT, RIGHT)
     links = [pairs for *_, pairs in own.align([t or "" for t in texts])]
-    whole = {k: run for k, run in token_pairs.make_runs(links, own.n_left, own.n_right, 3)}
+    whole_counts, counts = {}, {}
+    whole = dict(token_pairs.make_runs(links, own.n_left, own.n_right, 3, whole_counts))
+    runs = [(k, chunk, run, None) for chunk in range(0, len(links), 20) for k, run in token_pairs.make_runs(links[chunk : chunk + 20], own.n_left, own.n_right, 3, counts)]
     for k in whole:
-        runs = [(chunk, run) for chunk in range(0, len(links), 20) for c, run in token_pairs.make_runs(links[chunk : chunk + 20], own.n_left, own.n_right, 3) if c == k]
-        assert len(runs) > 2 * token_pairs.MERGED_TOGETHER
-        parts = [(chunk + d, s, b) for chunk, docs, sums, best in token_pairs.shares(iter(runs), own.n_left) for d, s, b in zip(docs, sums, best)]
-        (_, docs, sums, best), = token_pairs.shares(iter([(0, whole[k])]), own.n_left)
+        assert sum(run[0] == k for run in runs) > 2 * token_pairs.MERGED_TOGETHER
+        packed, same = (token_pairs.pack_counts(*c[k].total()) for c in (counts, whole_counts))
+        assert packed == same
+        rows = [run for run in runs if run[0] == k]
+        rows.insert(len(rows) // 2, (k, 0, None, packed))
+        parts = [(chunk + d, s, b) for chunk, docs, sums, best in token_pairs.shares(iter(rows), own.n_left) for d, s, b in zip(docs, sums, best)]
+        (_, docs, sums, best), = token_pairs.shares(iter([(k, 0, whole[k], None), (k, 0, None, packed)]), own.n_left)
         assert parts == list(zip(docs, sums, best))
 
 
+def test_classes_are_split_among_tasks(spark, texts, monkeypatch):
+    monkeypatch.setattr(token_pairs, "MERGED_TASKS", 3)  # 11 tasks are merged in three steps
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(11)
+    out = sorted(map(tuple, token_pairs.align_documents(docs, LEFT, RIGHT, classes=2).collect()))
+    assert out == [(k, *row) for k, row in enumerate(brute_force(texts))]
+
+
 def test_no_texts_have_no_tokens(spark):
     docs = spark.createDataFrame([(None, None), (1, ""), (1, "")], "doc_id bigint, text string")
     assert {tuple(r)[1:] for r in token_pairs.align_documents(docs, LEFT, RIGHT).collect()} == {(0, 0, 0, 0, 0, "")}

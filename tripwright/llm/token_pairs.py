@@ -4,9 +4,11 @@ Both tokenizers cut the same bytes.  Where a token of each ends at the same byte
 linked, and the tokens since the last such place form a group.  Counts of linked pairs are taken
 without holding the links of the corpus in memory.  Texts are aligned in chunks, and each chunk
 writes one compressed run of sorted (pair, document) records for every class of right-hand
-tokens.  One task per class spills the runs it receives, merges their pair counts, smallest runs
-first, and as pairs lie side by side for each right-hand token, reads off which of them is its
-most frequent.  It then streams the runs a second time and gives each document its share.
+tokens.  The pair counts of runs are merged within a task, smallest first, and then between
+tasks, a hundred at a time.  As pairs lie side by side for each right-hand token, the merged
+counts show which of them is its most frequent.  The runs of a class are then dealt over as many
+tasks as the input needs.  Each of them gets the counts of its class, streams its runs past them
+and gives every document its share.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ IRREGULAR = re.compile(r"^ |  |[^\S ] (?:\s|$)")
 CACHED_WORDS, LONGEST_CACHED = 400_000, 60
 CHUNK_CHARS = 8_000_000
 MERGED_TOGETHER = 16
+#: Tasks whose counts are merged in one go.
+MERGED_TASKS = 100
 HEAD = struct.Struct("<qqq")
 
 
@@ -109,11 +113,46 @@ def aligner(left_name: str, right_name: str) -> Aligner:
     return Aligner(SparkFiles.get(left_name), SparkFiles.get(right_name))
 
 
-def make_runs(links: list[bytes], n_left: int, n_right: int, classes: int) -> Iterator[tuple[int, bytes]]:
+class PairCounts:
+    """Counts of sorted pairs from many parts, merged smallest first."""
+
+    def __init__(self):
+        self.parts: list[tuple[int, int, tuple[np.ndarray, np.ndarray]]] = []
+        self.added = 0
+
+    def add(self, pairs: np.ndarray, counts: np.ndarray) -> None:
+        self.added += 1
+        heapq.heappush(self.parts, (len(pairs), self.added, (pairs, counts)))
+        if len(self.parts) == MERGED_TOGETHER:
+            self.add(*merge_counts([heapq.heappop(self.parts)[2] for _ in range(MERGED_TOGETHER // 2)]))
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        return merge_counts([part for *_, part in self.parts])
+
+
+def merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One sorted (pairs, counts) from several."""
+    pairs, counts = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(pairs, kind="stable")
+    starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    return pairs[order][starts], np.add.reduceat(counts[order], starts)
+
+
+def pack_counts(pairs: np.ndarray, counts: np.ndarray) -> bytes:
+    return zstandard.compress(np.diff(pairs, prepend=0).tobytes() + counts.astype(np.int64).tobytes(), 1)
+
+
+def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, counts = np.frombuffer(zstandard.decompress(packed), np.int64).reshape(2, -1)
+    return np.cumsum(steps), counts
+
+
+def make_runs(links: list[bytes], n_left: int, n_right: int, classes: int, totals: dict[int, PairCounts]) -> Iterator[tuple[int, bytes]]:
     """(class, run) for the links of a chunk's documents; the class of a pair is its right token modulo ``classes``.
 
     A run holds the distinct pairs in order, how many documents have each, and for every such
-    document its number in the chunk and how often it has the pair.
+    document its number in the chunk and how often it has the pair.  The counts of the pairs
+    are added to the ``totals`` of their class.
     """
     pairs = np.frombuffer(b"".join(links), dtype=np.int64)
     docs = np.repeat(np.arange(len(links)), [len(own) // 8 for own in links])
@@ -122,7 +161,8 @@ def make_runs(links: list[bytes], n_left: int, n_right: int, classes: int) -> It
     edges = np.searchsorted(pairs, np.arange(classes + 1) * (n_left * n_right))
     for k in np.flatnonzero(np.diff(edges)).tolist():
         own = slice(edges[k], edges[k + 1])
-        keys, sizes = np.unique(pairs[own] - k * (n_left * n_right), return_counts=True)
+        keys, starts, sizes = np.unique(pairs[own] - k * (n_left * n_right), return_index=True, return_counts=True)
+        totals.setdefault(k, PairCounts()).add(keys, np.add.reduceat(times[own], starts))
         parts = (np.diff(keys, prepend=0), sizes.astype("<u4"), docs[own].astype("<u4"), times[own].astype("<u4"))
         yield k, zstandard.compress(HEAD.pack(len(keys), len(docs[own]), len(links)) + b"".join(p.tobytes() for p in parts), 1)
 
@@ -136,32 +176,23 @@ def read_run(run: bytes) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.nd
     return n_docs, np.cumsum(steps), rest[:n_pairs], rest[n_pairs : n_pairs + n_records], rest[n_pairs + n_records :]
 
 
-def merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """One sorted (pairs, counts) from several."""
-    pairs, counts = (np.concatenate(x) for x in zip(*parts))
-    order = np.argsort(pairs, kind="stable")
-    starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
-    return pairs[order][starts], np.add.reduceat(counts[order], starts)
-
+def shares(rows: Iterator[tuple[int, int, bytes | None, bytes | None]], n_left: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(chunk, documents, sums of counts, links that are the best) for each run among ``rows``.
 
-def shares(runs: Iterator[tuple[int, bytes]], n_left: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(chunk, documents, sums of counts, links that are the best) for each run, counts taken over all ``runs``.
-
-    Memory holds the distinct pairs of the class, which the vocabularies bound, and one run.
+    ``rows`` are (class, chunk, run, None) or (class, chunk, None, counts of the whole class), in
+    any order.  Runs wait on disk until all counts are there.  Memory holds the distinct pairs of
+    the class, which the vocabularies bound, and one run.
     """
-    merged: list[tuple[int, int, tuple[np.ndarray, np.ndarray]]] = []
+    known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     with tempfile.TemporaryFile() as spill:
-        for number, (chunk, run) in enumerate(runs, 1):
-            spill.write(struct.pack("<qq", chunk, len(run)) + run)
-            _, pairs, sizes, _, times = read_run(run)
-            counts = np.add.reduceat(times, np.cumsum(sizes) - sizes)
-            heapq.heappush(merged, (len(pairs), number, (pairs, counts)))
-            if len(merged) == MERGED_TOGETHER:
-                both = merge_counts([heapq.heappop(merged)[2] for _ in range(MERGED_TOGETHER // 2)])
-                heapq.heappush(merged, (len(both[0]), -number, both))
-        if not merged:
+        for class_, chunk, run, counts in rows:
+            if run is None:
+                known[class_] = unpack_counts(counts)
+            else:
+                spill.write(struct.pack("<qq", chunk, len(run)) + run)
+        if not known:
             return
-        pairs, counts = merge_counts([part for *_, part in merged])
+        pairs, counts = merge_counts(list(known.values()))
         starts = np.flatnonzero(np.diff(pairs // n_left, prepend=-1))
         best = counts == np.repeat(np.maximum.reduceat(counts, starts), np.diff(starts, append=len(pairs)))
         spill.seek(0)
@@ -176,6 +207,26 @@ def shares(runs: Iterator[tuple[int, bytes]], n_left: int) -> Iterator[tuple[int
             yield chunk, hit, found[hit], n_best[hit]
 
 
+def merge_between_tasks(counts: DataFrame, tasks: int, classes: int) -> DataFrame:
+    """One row (class_, task, counts) per class from one per class and task, each step merging ``MERGED_TASKS`` tasks."""
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple[int, int], PairCounts] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                totals.setdefault((row["class_"], row["task"]), PairCounts()).add(*unpack_counts(row["counts"]))
+        for (class_, task), own in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([class_], pa.int32()), pa.array([task], pa.int64()), pa.array([pack_counts(*own.total())])], names=["class_", "task", "counts"])
+
+    while True:
+        tasks = -(-tasks // MERGED_TASKS)
+        counts = counts.withColumn("task", F.floor(F.col("task") / MERGED_TASKS))
+        place = (F.col("class_") * tasks + F.col("task")).cast("int")
+        counts = counts.repartitionById(classes * tasks, place).mapInArrow(merged, "class_ int, task bigint, counts binary")
+        if tasks <= 1:
+            return counts
+
+
 def align_documents(docs: DataFrame, left_file: str, right_file: str, id_col: str = "doc_id", text_col: str = "text", classes: int = 64) -> DataFrame:
     """One row per document: (id, n_left, n_right, n_groups, n_best, count_sum, groups_sha256).
 
@@ -188,8 +239,8 @@ def align_documents(docs: DataFrame, left_file: str, right_file: str, id_col: st
     sides.  Documents that are null or empty, or that the tokens of a side don't spell, have
     zeros and an empty string; repeated rows all count, and other columns are not read.
 
-    ``classes`` is the number of tasks that count pairs.  A document has one record for a pair
-    however often it repeats it, so frequent tokens don't fill a class.
+    Right-hand tokens fall into ``classes``, whose counts fit in memory one at a time.  However
+    frequent a token is, the runs of its class are dealt over more tasks as the input grows.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -201,7 +252,8 @@ def align_documents(docs: DataFrame, left_file: str, right_file: str, id_col: st
     n_left, n_right = both.n_left, both.n_right
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, chunk = aligner(*names), TaskContext.get().partitionId() << 32
+        own, task = aligner(*names), TaskContext.get().partitionId()
+        chunk, totals = task << 32, {}
 
         def chunk_rows(ids: pa.Array, texts: list[str | None]) -> Iterator[pa.RecordBatch]:
             made, links = [], []
@@ -212,11 +264,11 @@ def align_documents(docs: DataFrame, left_file: str, right_file: str, id_col: st
             left, right, groups, digests = zip(*made)
             numbers = pa.array(range(len(made)), pa.int32())
             yield batch_of(len(made), chunk=pa.array([chunk] * len(made)), doc=numbers, id=ids, n_left=left, n_right=right, n_groups=groups, groups_sha256=digests)
-            for k, run in make_runs(links, n_left, n_right, classes) if any(links) else ():
+            for k, run in make_runs(links, n_left, n_right, classes, totals) if any(links) else ():
                 yield batch_of(1, chunk=[chunk], class_=[k], run=[run])
 
         def batch_of(size: int, **columns) -> pa.RecordBatch:
-            kinds = {"chunk": pa.int64(), "doc": pa.int32(), "id": id_type, "n_left": pa.int64(), "n_right": pa.int64(), "n_groups": pa.int64(), "groups_sha256": pa.string(), "class_": pa.int32(), "run": pa.binary()}
+            kinds = {"chunk": pa.int64(), "doc": pa.int32(), "id": id_type, "n_left": pa.int64(), "n_right": pa.int64(), "n_groups": pa.int64(), "groups_sha256": pa.string(), "class_": pa.int32(), "run": pa.binary(), "counts": pa.binary()}
             arrays = [pa.nulls(size, kind) if name not in columns else columns[name] if isinstance(columns[name], pa.Array) else pa.array(columns[name], kind) for name, kind in kinds.items()]
             return pa.RecordBatch.from_arrays(arrays, names=list(kinds))
 
@@ -228,19 +280,28 @@ def align_documents(docs: DataFrame, left_file: str, right_file: str, id_col: st
                 if chars >= CHUNK_CHARS or k == len(batch) - 1:
                     yield from chunk_rows(batch.column("id").slice(first, len(texts)), texts)
                     chunk, texts, chars, first = chunk + 1, [], 0, k + 1
+        for k, counts in totals.items():
+            yield batch_of(1, chunk=[task << 32], class_=[k], counts=[pack_counts(*counts.total())])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    made = cut_lineage(rows.mapInArrow(aligned, f"chunk bigint, doc int, id {id_type}, n_left bigint, n_right bigint, n_groups bigint, groups_sha256 string, class_ int, run binary"))
+    made = cut_lineage(rows.mapInArrow(aligned, f"chunk bigint, doc int, id {id_type}, n_left bigint, n_right bigint, n_groups bigint, groups_sha256 string, class_ int, run binary, counts binary"))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = ((chunk.as_py(), run.as_py()) for batch in batches for chunk, run in zip(batch.column("chunk"), batch.column("run")))
-        for chunk, numbers, sums, best in shares(runs, n_left):
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*(batch.column(c) for c in ("class_", "chunk", "run", "counts"))))
+        for chunk, numbers, sums, best in shares(rows, n_left):
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(numbers), chunk)), pa.array(numbers.astype(np.int32)), pa.array(sums), pa.array(best)], names=["chunk", "doc", "count_sum", "n_best"])
 
-    runs = made.where("run is not null").repartitionById(classes, F.col("class_")).select("chunk", "run")
-    shared = runs.mapInArrow(counted, "chunk bigint, doc int, count_sum bigint, n_best bigint")
+    tasks = max(1, made.rdd.getNumPartitions())
+    own_task = F.shiftright("chunk", 32)
+    counts = merge_between_tasks(made.where("counts is not null").select("class_", own_task.alias("task"), "counts"), tasks, classes)
+    # A class gets one more task for every ``classes`` tasks that read the documents.
+    split = -(-tasks // classes)
+    runs = made.where("run is not null").select("class_", "chunk", "run", F.lit(None).cast("binary").alias("counts"), (own_task % split).alias("part"))
+    copies = counts.select("class_", F.lit(0).cast("bigint").alias("chunk"), F.lit(None).cast("binary").alias("run"), "counts", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(split - 1).cast("bigint"))).alias("part"))
+    dealt = runs.union(copies).repartitionById(classes * split, (F.col("class_") * split + F.col("part")).cast("int"))
+    shared = dealt.select("class_", "chunk", "run", "counts").mapInArrow(weighed, "chunk bigint, doc int, count_sum bigint, n_best bigint")
     sums = shared.groupBy("chunk", "doc").agg(F.sum("count_sum").alias("count_sum"), F.sum("n_best").alias("n_best"))
-    return made.where("run is null").join(sums, ["chunk", "doc"], "left").select(
+    return made.where("class_ is null").join(sums, ["chunk", "doc"], "left").select(
         F.col("id").alias(id_col), "n_left", "n_right", "n_groups",
         F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256",
     )
