@@ -26,6 +26,18 @@ def test_station_pair_distance(spark, sf_dir):
     assert_same(T.station_pair_distance(spark, sf_dir), T.STATION_PAIR_DISTANCE_SQL, sf_dir)
 
 
+def test_trips_delivered_once_are_not_shuffled(spark, monkeypatch):
+    # Made-up trips: number 7 came three times, and two rows lack a number.
+    rows = spark.range(100, numPartitions=4).selectExpr("id AS trip_id", "concat('trip ', id) AS name", "spark_partition_id() AS part")
+    copies = spark.createDataFrame([(7, "trip 7", 0), (7, "trip 7", 0), (None, "none", 0), (None, "none", 0)], "trip_id bigint, name string, part int")
+    once = T.trips_once(rows.union(copies))
+    found = sorted(((r["trip_id"] is None, r["trip_id"], r["name"]) for r in once.collect()), key=str)
+    assert found == sorted([(False, k, f"trip {k}") for k in range(100)] + [(True, None, "none")], key=str)
+    assert once.where("trip_id <> 7 AND part <> spark_partition_id()").count() == 0
+    monkeypatch.setattr(T, "BROADCAST_MAX_ROWS", 0)
+    assert sorted(((r["trip_id"] is None, r["trip_id"], r["name"]) for r in T.trips_once(rows.union(copies)).collect()), key=str) == found
+
+
 def test_deduplicate_trips(spark, sf_dir):
     assert_same(T.deduplicate_trips(spark, sf_dir), T.DEDUPLICATE_TRIPS_SQL, sf_dir)
 
