@@ -151,6 +151,11 @@ def test_quality_limits_adapt_to_their_source(spark, docs, no_docs):
     assert quality_rules.keep_good_documents(docs).columns == docs.columns
 
 
+def test_texts_are_measured_once_for_the_verdicts(docs, capsys):
+    quality_rules.keep_good_documents(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_a_source_is_judged_alike_at_any_size(spark):
     # Made-up texts: in each language, one source is full of table marks and the other is prose.
     rng = random.Random(9)
