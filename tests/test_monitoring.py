@@ -4,6 +4,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tripwright.plans import classifiers, credit, duration, monitoring, taxi
@@ -83,6 +84,16 @@ def test_credit_classifier(spark, sf_dir):
     assert r["test_rows"] < 1000 or r["val_roc_auc"] >= 0.7
 
 
+def test_a_large_credit_forest_is_trained_and_scored_in_parts(spark, sf_dir, tmp_path, monkeypatch):
+    whole = credit.train_credit_classifier(spark, sf_dir, model_path=str(tmp_path / "whole")).first()
+    monkeypatch.setattr(credit, "NODES_AT_ONCE", 25 * (whole["train_rows"] // 2))
+    split = credit.train_credit_classifier(spark, sf_dir, model_path=str(tmp_path / "split")).first()
+    parts = [PipelineModel.load(str(tmp_path / "split" / str(k))).stages[-1] for k in range(4)]
+    assert [p.getNumTrees for p in parts] == [25] * 4 and all(p.totalNumNodes <= credit.NODES_AT_ONCE for p in parts)
+    assert len({p.toDebugString.partition("\n")[2] for p in parts}) == 4
+    assert split["test_rows"] == whole["test_rows"] and split["val_log_loss"] == pytest.approx(whole["val_log_loss"], abs=0.03)
+
+
 def test_search_keeps_to_its_budget(spark, sf_dir):
     with pytest.raises(RuntimeError):
         classifiers.search_distance_model(spark, sf_dir, budget_s=0.0)
